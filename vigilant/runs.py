@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilant.functions.common import OBS_END
 from vigilant.operators import rules
-from vigilant.plans import reports, views
+from vigilant.plans import analytics, reports, views
 from vigilant.sources.tables import Tables, load_tables, read_table
 
 AS_OF = OBS_END
@@ -112,3 +112,80 @@ def cancellation_window(spark: SparkSession, root: str, obs_end: dt.date = OBS_E
 
 def billing_schedule(spark: SparkSession, root: str, obs_end: dt.date = OBS_END) -> DataFrame:
     return rules.billing_schedule(tables(spark, root), obs_end)
+
+
+# Analyses
+
+def churn_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.churn_rate_by_segment(tables(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str, obs_end: dt.date = OBS_END) -> DataFrame:
+    return analytics.cohort_retention(tables(spark, root), obs_end)
+
+
+def tenure_survival_curve(spark: SparkSession, root: str,
+                          obs_end: dt.date = OBS_END) -> DataFrame:
+    return analytics.tenure_survival_curve(tables(spark, root), obs_end)
+
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_360(tables(spark, root))
+
+
+def ltv_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ltv_by_segment(tables(spark, root))
+
+
+def ticket_stats_by_issue_type(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ticket_stats_by_issue_type(tables(spark, root))
+
+
+def daily_ticket_volume(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_ticket_volume(tables(spark, root))
+
+
+def upsell_adoption_by_cohort(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    return analytics.upsell_adoption_by_cohort(tables(spark, root), days)
+
+
+def contract_renewals_due(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                          horizon_days: int = 60) -> DataFrame:
+    return analytics.contract_renewals_due(tables(spark, root), as_of, horizon_days)
+
+
+def fee_by_region_channel(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fee_by_region_channel(tables(spark, root))
+
+
+def arpu_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.arpu_by_month(tables(spark, root))
+
+
+def mrr_by_month(spark: SparkSession, root: str, obs_end: dt.date = OBS_END) -> DataFrame:
+    return analytics.mrr_by_month(tables(spark, root), obs_end)
+
+
+def billing_forecast(spark: SparkSession, root: str, obs_end: dt.date = OBS_END,
+                     horizon_days: int = 90) -> DataFrame:
+    return analytics.billing_forecast(tables(spark, root), obs_end, horizon_days)
+
+
+def installation_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.installation_backlog_by_day(tables(spark, root))
+
+
+def churn_by_region_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.churn_by_region_month(tables(spark, root))
+
+
+def sla_breach_rate_by_region_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sla_breach_rate_by_region_month(tables(spark, root))
+
+
+def revenue_at_risk_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_at_risk_by_region(tables(spark, root))
+
+
+def monthly_customer_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_customer_snapshots(tables(spark, root))
