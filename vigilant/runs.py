@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilant.functions.common import OBS_END
 from vigilant.operators import rules
-from vigilant.plans import analytics, reports, views
+from vigilant.plans import analytics, audits, billing, reports, views
 from vigilant.sources.tables import Tables, load_tables, read_table
 
 AS_OF = OBS_END
@@ -189,3 +189,74 @@ def revenue_at_risk_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_customer_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_customer_snapshots(tables(spark, root))
+
+
+# Payment ledger
+
+def payment_reconciliation(spark: SparkSession, root: str,
+                           obs_end: dt.date = OBS_END) -> DataFrame:
+    return billing.payment_reconciliation(tables(spark, root), obs_end)
+
+
+def revenue_leakage_by_month(spark: SparkSession, root: str,
+                             obs_end: dt.date = OBS_END) -> DataFrame:
+    return billing.revenue_leakage_by_month(tables(spark, root), obs_end)
+
+
+def failed_payment_streaks(spark: SparkSession, root: str, min_streak: int = 2) -> DataFrame:
+    return billing.failed_payment_streaks(tables(spark, root), min_streak)
+
+
+def dunning_recovery(spark: SparkSession, root: str, grace_days: int = 7) -> DataFrame:
+    return billing.dunning_recovery(tables(spark, root), grace_days)
+
+
+def link_payment_retries(spark: SparkSession, root: str, retry_days: int = 10) -> DataFrame:
+    return billing.link_payment_retries(tables(spark, root), retry_days)
+
+
+def late_arrivals_report(spark: SparkSession, root: str, late_days: int = 3) -> DataFrame:
+    return billing.late_arrivals_report(tables(spark, root), late_days)
+
+
+# Data-quality audits
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.data_quality_report(tables(spark, root))
+
+
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.referential_integrity_report(tables(spark, root))
+
+
+def subscription_status_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.subscription_status_audit(tables(spark, root))
+
+
+def installation_sla_audit(spark: SparkSession, root: str, sla_days: int = 7) -> DataFrame:
+    return audits.installation_sla_audit(tables(spark, root), sla_days)
+
+
+def duplicate_records_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_records_report(tables(spark, root))
+
+
+def cancellation_window_violations(spark: SparkSession, root: str,
+                                   obs_end: dt.date = OBS_END) -> DataFrame:
+    return audits.cancellation_window_violations(tables(spark, root), obs_end)
+
+
+def category_variants_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.category_variants_report(tables(spark, root))
+
+
+def fee_quote_pricing_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.fee_quote_pricing_audit(tables(spark, root))
+
+
+def upsell_fee_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.upsell_fee_audit(tables(spark, root))
+
+
+def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audits.dataset_summary(tables(spark, root))
