@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilant.functions.common import OBS_END
 from vigilant.operators import rules
-from vigilant.plans import analytics, audits, billing, reports, views
+from vigilant.plans import analytics, audits, billing, models, reports, sketches, views
 from vigilant.sources.tables import Tables, load_tables, read_table
 
 AS_OF = OBS_END
@@ -260,3 +260,47 @@ def upsell_fee_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     return audits.dataset_summary(tables(spark, root))
+
+
+# Models and score evaluation
+
+def risk_score_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    return models.risk_score_evaluation(tables(spark, root))
+
+
+def churn_score_deciles(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_score_deciles(tables(spark, root))
+
+
+def calibrate_churn_intercept(spark: SparkSession, root: str) -> DataFrame:
+    return models.calibrate_churn_intercept(tables(spark, root))
+
+
+def fit_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.fit_churn_model(tables(spark, root))
+
+
+def churn_model_holdout_auc(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_model_holdout_auc(tables(spark, root))
+
+
+def ticket_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.ticket_propensity_model(tables(spark, root))
+
+
+def estimate_fee_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    return models.estimate_fee_adjustments(tables(spark, root))
+
+
+# Approximate dashboards
+
+def approx_paying_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_paying_customers_by_month(tables(spark, root))
+
+
+def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_resolution_quantiles(tables(spark, root))
+
+
+def approx_delay_quantiles_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_delay_quantiles_by_region(tables(spark, root))
