@@ -7,9 +7,11 @@ Values are compared exactly as stored: case, spaces and Unicode form matter.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -21,6 +23,10 @@ from vigilant.functions.common import (AGE_GROUPS, CHANNELS, CONTRACT_LENGTHS, I
 from vigilant.operators.rules import rule_fee
 from vigilant.sources.tables import ALL_TABLES, SCHEMAS, Tables
 
+# The per-group helpers below run in Python workers; ship them with the task
+# rather than requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Allowed value set of each categorical column, by column name.
 VALUE_SETS = {
     "region": REGIONS,

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins and partition counts from runtime sizes and
@@ -55,3 +59,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return spark.sparkContext.getCheckpointDir() or current
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run of job ``name`` under the shared checkpoint folder.
+
+    On a local master without a configured folder a private temporary one is
+    created and set; on a cluster ``spark.checkpoint.dir`` must name shared storage.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="vigilant-"))
+    elif not spark.sparkContext.getCheckpointDir():
+        root = ensure_checkpoint_dir(spark, root)
+    return os.path.join(root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
