@@ -654,3 +654,18 @@ SELECT b.customer_id, b.year_month,
 FROM base b LEFT JOIN act a ON a.customer_id = b.customer_id AND a.year_month = b.year_month
 LEFT JOIN tk ON tk.customer_id = b.customer_id AND tk.year_month = b.year_month
 """
+
+REVENUE_AT_RISK_BY_REGION_SQL = f"""
+WITH prob AS (
+  SELECT customer_id, 1.0 / (1.0 + exp(-(-2.1 + 0.75 * delay_norm + 0.55 * tickets_norm
+         + 0.35 * over_sla + 0.20 * no_upsell))) AS p
+  FROM ({{features}}) f WHERE d IS NOT NULL),
+s AS (SELECT x.customer_id, x.fee FROM {_FEES_SQL} x
+      WHERE x.cancellation_date IS NULL AND x.fee IS NOT NULL)
+SELECT c.region, CAST(COUNT(*) AS BIGINT) AS active_subscriptions,
+       CAST(SUM(s.fee) AS DECIMAL(22,2)) AS mrr, SUM(CAST(s.fee AS DOUBLE) * prob.p)
+         AS revenue_at_risk
+FROM s JOIN prob ON s.customer_id = prob.customer_id
+JOIN (SELECT DISTINCT customer_id, region FROM customers) c ON s.customer_id = c.customer_id
+GROUP BY c.region
+"""

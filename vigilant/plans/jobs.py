@@ -154,3 +154,50 @@ def billing_run(t: Tables, target_root: str, obs_end: dt.date = OBS_END,
 
 def schema_ddl(name: str) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
+
+
+# Reference SQL (DuckDB) for the summaries the jobs return.
+
+def ingest_raw_tables_sql() -> str:
+    parts = []
+    for name in ALL_TABLES:
+        first = SCHEMAS[name].fieldNames()[0]
+        bad = f"{first} IS NULL"
+        if name not in ("customers", "install_forecasts"):
+            bad += (" OR customer_id IS NULL OR customer_id NOT IN "
+                    "(SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)")
+        if name == "install_forecasts":
+            bad += (" OR installation_id IS NULL OR installation_id NOT IN "
+                    "(SELECT installation_id FROM installations WHERE installation_id IS NOT NULL)")
+        good = f"(SELECT DISTINCT * FROM {name} WHERE NOT ({bad}))"
+        if name == "payments":
+            good = (f"(SELECT DISTINCT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER ("
+                    f"PARTITION BY payment_id ORDER BY recorded_at DESC) AS rn FROM {good} g) x "
+                    f"WHERE rn = 1)")
+        parts.append(f"""SELECT '{name}' AS table_name, CAST(r AS BIGINT) AS rows_read,
+  CAST(q AS BIGINT) AS rows_quarantined, CAST(r - q - w AS BIGINT) AS rows_duplicate,
+  CAST(w AS BIGINT) AS rows_written
+FROM (SELECT (SELECT COUNT(*) FROM {name}) AS r,
+             (SELECT COUNT(*) FROM {name} WHERE {bad}) AS q,
+             (SELECT COUNT(*) FROM {good} gg) AS w) t""")
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_TABLES_CSV_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM {n}" for n in CORE_TABLES)
+
+BILLING_RUN_SQL = """
+SELECT *, strftime(payment_date, '%Y-%m') AS charge_month FROM ({schedule}) s
+"""
+
+
+def export_views_sql(view_sql: dict) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS view_name, CAST(COUNT(*) AS BIGINT) AS rows FROM ({q}) v"
+        for n, q in view_sql.items())
+
+
+def analysis_run_sql(report_sql: dict) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS report_name, CAST(COUNT(*) AS BIGINT) AS rows FROM ({report_sql[n]}) r"
+        for n in ANALYSIS_REPORTS)
