@@ -10,6 +10,7 @@ import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType)
 
@@ -135,6 +136,10 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for a quoted empty field while parsing, so it is not confused with NULL.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV folder with a header, with or without a byte-order mark.
 
@@ -144,8 +149,12 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     schema = SCHEMAS[name]
     df = (spark.read.schema(schema).options(**CSV_OPTIONS)
+          .option("emptyValue", _EMPTY_MARK)
           .option("mode", "FAILFAST").option("enforceSchema", "true").csv(path))
-    return df
+    # An unquoted empty field is NULL; a quoted empty field ("") is the empty string.
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema.fields])
 
 
 def write_table(df: DataFrame, path: str, fmt: str) -> None:

@@ -267,7 +267,8 @@ def stream_paying_customers_by_month(stream: DataFrame, out_root: str) -> DataFr
     d = read_batches(stream.sparkSession, deltas, _PAYING_DELTA)
     return (d.groupBy("year_month", "customer_id").agg(F.sum("paid").alias("paid"))
             .where(F.col("paid") > 0)
-            .groupBy("year_month").agg(F.count(F.lit(1)).cast("long").alias("paying_customers")))
+            .groupBy("year_month")
+            .agg(F.count("customer_id").cast("long").alias("paying_customers")))
 
 
 # Alerts and flags
