@@ -95,18 +95,23 @@ def failed_payment_streaks(t: Tables, min_streak: int = 2) -> DataFrame:
 def dunning_recovery(t: Tables, grace_days: int = 7) -> DataFrame:
     """Per month of failed charges: how many a paid charge of the customer recovered in time.
 
-    Each paid charge names the (customer, day) keys of the failed charges it could
-    recover, the ``grace_days`` days before it; failed charges are then matched on
-    that key with a semi-join, so no customer's charges are paired with each other.
+    Each failed charge expands into the ``grace_days`` (customer, day) keys after
+    it and is matched against the distinct (customer, day) keys of paid charges.
+    Only failed charges (a small share) are expanded, and the join key includes
+    the day, so no customer's charges are paired with each other.
     """
     pay = current_payments(t.payments)
-    failed = pay.where(F.col("payment_status") == "failed").select("customer_id", "payment_date")
-    covers = (pay.where(F.col("payment_status") == "paid")
-              .select("customer_id",
-                      F.explode(F.sequence(F.date_sub("payment_date", grace_days),
-                                           F.date_sub("payment_date", 1))).alias("payment_date"))
-              .distinct().withColumn("_recovered", F.lit(1)))
-    flagged = failed.join(covers, ["customer_id", "payment_date"], "left")
+    failed = (pay.where(F.col("payment_status") == "failed")
+              .select("payment_id", "customer_id", "payment_date"))
+    paid_days = (pay.where(F.col("payment_status") == "paid")
+                 .select("customer_id", F.col("payment_date").alias("_paid_day")).distinct())
+    recovered = (failed.select("payment_id", "customer_id",
+                               F.explode(F.sequence(F.date_add("payment_date", 1),
+                                                    F.date_add("payment_date", grace_days)))
+                               .alias("_paid_day"))
+                 .join(paid_days, ["customer_id", "_paid_day"], "left_semi")
+                 .select("payment_id").distinct().withColumn("_recovered", F.lit(1)))
+    flagged = failed.join(recovered, "payment_id", "left")
     g = (flagged.groupBy(year_month(F.col("payment_date")).alias("year_month"))
          .agg(F.count(F.lit(1)).alias("failed_charges"),
               F.count("_recovered").alias("recovered_charges")))
