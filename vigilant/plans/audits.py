@@ -136,16 +136,22 @@ def installation_sla_audit(t: Tables, sla_days: int = SLA_DAYS) -> DataFrame:
 
 
 def duplicate_records_report(t: Tables) -> DataFrame:
-    """Per table: stored rows, distinct whole rows and distinct non-null first-column values."""
+    """Per table: stored rows, distinct whole rows and distinct non-null first-column values.
+
+    Rows are first grouped on all columns (repeats collapse map-side), then one
+    aggregation over the groups gives all three counts.
+    """
     parts = []
     for name, df in _tables(t):
         first = df.columns[0]
-        counts = df.agg(F.count(F.lit(1)).alias("rows"),
-                        F.count_distinct(first).alias("distinct_keys"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(counts.crossJoin(distinct_rows).select(
-            F.lit(name).alias("table_name"), F.col("rows").cast("long"),
-            F.col("distinct_rows").cast("long"), F.col("distinct_keys").cast("long")))
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(groups.agg(
+            F.sum("_n").cast("long").alias("rows"),
+            F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+            F.count_distinct(first).cast("long").alias("distinct_keys"))
+            .select(F.lit(name).alias("table_name"),
+                    F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                    "distinct_rows", "distinct_keys"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -253,26 +259,46 @@ def upsell_fee_audit(t: Tables) -> DataFrame:
 def dataset_summary(t: Tables) -> DataFrame:
     """One-row sanity summary: stored row counts and headline rates as unrounded fractions.
 
-    Churn here is the stored status 'cancelled', not the cancellation date.
+    Churn here is the stored status 'cancelled', not the cancellation date. Each
+    table contributes a narrow tagged projection and one aggregation computes all
+    measures.
     """
-    counts = [getattr(t, n).agg(F.count(F.lit(1)).cast("long").alias(f"{n}_rows"))
-              for n in ["customers", "subscriptions", "installations", "support_tickets",
-                        "upsells", "payments"]]
-    churn = t.subscriptions.agg(
-        (F.count_if(F.col("status") == "cancelled") / F.nullif(F.count(F.lit(1)), F.lit(0)))
-        .alias("churn_rate"))
-    delay = t.installations.agg(F.avg("installation_delay_days").cast("double")
-                                .alias("avg_delay_days"))
-    n_cust = t.customers.agg(F.count_distinct("customer_id").alias("_nc"))
-    tk = t.support_tickets.agg(F.count_distinct("customer_id").alias("_tc"))
-    up = t.upsells.agg(F.count_distinct("customer_id").alias("_uc"))
-    one = counts[0]
-    for c in counts[1:] + [churn, delay, n_cust, tk, up]:
-        one = one.crossJoin(c)
+    names = ["customers", "subscriptions", "installations", "support_tickets", "upsells",
+             "payments"]
+
+    def part(df, tag, flag=None, delay=None):
+        return df.select(F.lit(tag).alias("_t"),
+                         (flag if flag is not None else F.lit(None)).cast("int").alias("_flag"),
+                         (delay if delay is not None else F.lit(None)).cast("int").alias("_delay"),
+                         F.lit(None).cast("boolean").alias("_key"))
+
+    def keys(df, tag):
+        return (df.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+                .select(F.lit(tag).alias("_t"), F.lit(None).cast("int").alias("_flag"),
+                        F.lit(None).cast("int").alias("_delay"), F.lit(True).alias("_key")))
+
+    rows = (part(t.customers, "customers")
+            .unionByName(part(t.subscriptions, "subscriptions",
+                              flag=(F.col("status") == "cancelled")))
+            .unionByName(part(t.installations, "installations",
+                              delay=F.col("installation_delay_days")))
+            .unionByName(part(t.support_tickets, "support_tickets"))
+            .unionByName(part(t.upsells, "upsells"))
+            .unionByName(part(t.payments, "payments"))
+            .unionByName(keys(t.customers, "k_customers"))
+            .unionByName(keys(t.support_tickets, "k_tickets"))
+            .unionByName(keys(t.upsells, "k_upsells")))
+    tag = F.col("_t")
+    one = rows.agg(*[F.count_if(tag == n).alias(f"{n}_rows") for n in names],
+                   F.sum("_flag").alias("_cancelled"), F.avg("_delay").alias("avg_delay_days"),
+                   F.count_if(tag == "k_customers").alias("_nc"),
+                   F.count_if(tag == "k_tickets").alias("_tc"),
+                   F.count_if(tag == "k_upsells").alias("_uc"))
     den = F.nullif(F.col("_nc"), F.lit(0))
-    return one.select(*[f"{n}_rows" for n in ["customers", "subscriptions", "installations",
-                                               "support_tickets", "upsells", "payments"]],
-                      F.col("churn_rate").cast("double"), "avg_delay_days",
+    return one.select(*[F.col(f"{n}_rows").cast("long") for n in names],
+                      (F.col("_cancelled") / F.nullif(F.col("subscriptions_rows"), F.lit(0)))
+                      .cast("double").alias("churn_rate"),
+                      F.col("avg_delay_days").cast("double"),
                       (F.col("_tc") / den).cast("double").alias("ticket_customer_rate"),
                       (F.col("_uc") / den).cast("double").alias("upsell_customer_rate"))
 
