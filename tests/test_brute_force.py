@@ -77,3 +77,34 @@ def test_retry_links_follow_the_next_charge(t):
     got = {(r.failed_payment_id, r.retry_payment_id)
            for r in billing.link_payment_retries(t).collect()}
     assert got == expected
+
+
+def test_dunning_chains_follow_consecutive_retries(t):
+    pay = t.payments.toPandas()
+    pay = (pay.sort_values("recorded_at").groupby("payment_id").tail(1)
+           .sort_values(["customer_id", "payment_date", "recorded_at", "payment_id"])
+           .reset_index(drop=True))
+    nxt = pay.groupby("customer_id").shift(-1)
+    gap = (pd.to_datetime(nxt.payment_date) - pd.to_datetime(pay.payment_date)).dt.days
+    link = (pay.payment_status == "failed") & nxt.payment_id.notna() & (gap <= 10)
+    chains, current = [], None
+    for i in range(len(pay)):
+        if link[i]:
+            if current is None:
+                current = {"start": pay.payment_date[i], "attempts": 0}
+            current["attempts"] += 1
+            current["last"] = nxt.payment_status[i]
+            if not (i + 1 < len(pay) and link[i + 1]):
+                chains.append(current)
+                current = None
+    exp = {}
+    for c in chains:
+        m = c["start"].strftime("%Y-%m")
+        n, a, mx, rec = exp.get(m, (0, 0, 0, 0))
+        exp[m] = (n + 1, a + c["attempts"], max(mx, c["attempts"]), rec + (c["last"] == "paid"))
+    got = {r.year_month: r for r in billing.dunning_chain_summary(t).collect()}
+    assert set(got) == set(exp)
+    for m, (n, a, mx, rec) in exp.items():
+        r = got[m]
+        assert (r.chains, r.max_attempts, r.recovered_chains) == (n, mx, rec)
+        assert r.avg_attempts == pytest.approx(a / n)

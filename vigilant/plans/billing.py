@@ -169,6 +169,30 @@ def link_payment_retries(t: Tables, retry_days: int = 10) -> DataFrame:
                     (F.col("g") - F.col("_g0") + 1).cast("int").alias("attempt_no")))
 
 
+def dunning_chain_summary(t: Tables, retry_days: int = 10) -> DataFrame:
+    """Per month of the first failed charge: retry chains, their length and how they end.
+
+    A chain is a run of consecutive retry links (see ``link_payment_retries``):
+    a failed charge, retried within ``retry_days``, whose retry may fail and be
+    retried again. attempts = retries in the chain; a chain is recovered when its
+    last retry is a charge with status exactly 'paid'.
+    """
+    links = link_payment_retries(t, retry_days)
+    chains = (links.groupBy("chain_root")
+              .agg(F.min("failed_date").alias("start"),
+                   F.max("attempt_no").alias("attempts"),
+                   F.max_by("retry_status", "attempt_no").alias("last_status")))
+    g = (chains.groupBy(year_month(F.col("start")).alias("year_month"))
+         .agg(F.count(F.lit(1)).alias("chains"),
+              F.avg("attempts").alias("avg_attempts"),
+              F.max("attempts").alias("max_attempts"),
+              F.count_if(F.col("last_status") == "paid").alias("recovered_chains")))
+    return g.select("year_month", F.col("chains").cast("long"),
+                    F.col("avg_attempts").cast("double"), F.col("max_attempts").cast("int"),
+                    F.col("recovered_chains").cast("long"),
+                    pct(F.col("recovered_chains"), F.col("chains")).alias("recovery_rate_pct"))
+
+
 def late_arrivals_report(t: Tables, late_days: int = 3) -> DataFrame:
     """Per month of payment date: rows, late rows and the longest ledger lag in days."""
     lag = F.datediff(F.to_date("recorded_at"), F.col("payment_date"))

@@ -223,6 +223,10 @@ def link_payment_retries(spark: SparkSession, root: str, retry_days: int = 10) -
     return billing.link_payment_retries(tables(spark, root), retry_days)
 
 
+def dunning_chain_summary(spark: SparkSession, root: str, retry_days: int = 10) -> DataFrame:
+    return billing.dunning_chain_summary(tables(spark, root), retry_days)
+
+
 def late_arrivals_report(spark: SparkSession, root: str, late_days: int = 3) -> DataFrame:
     return billing.late_arrivals_report(tables(spark, root), late_days)
 
