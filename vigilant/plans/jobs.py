@@ -59,9 +59,10 @@ def ingest_raw_tables(spark: SparkSession, source_root: str, target_root: str) -
         tagged = _quarantine_reason(name, df, raw["customers"], raw["installations"])
         bad = tagged.where(F.col("_reason").isNotNull()).select(*cols,
                                                                F.col("_reason").alias("reason"))
-        good = tagged.where(F.col("_reason").isNull()).select(*cols).distinct()
-        if name == "payments":
-            good = current_payments(good)
+        good = tagged.where(F.col("_reason").isNull()).select(*cols)
+        # Payments: the latest version per payment_id also collapses exact copies,
+        # which share (payment_id, recorded_at); other tables drop whole-row repeats.
+        good = current_payments(good) if name == "payments" else good.distinct()
         clean_path = os.path.join(target_root, "clean", name)
         bad_path = os.path.join(target_root, "quarantine", name)
         write_table(good, clean_path, "parquet")
