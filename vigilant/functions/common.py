@@ -167,14 +167,3 @@ def distinct_customers(customers: DataFrame) -> DataFrame:
 
 def add_days(d: Column, days: Column | int) -> Column:
     return F.date_add(d, days if isinstance(days, Column) else F.lit(days))
-
-
-def month_ends(start: dt.date, end: dt.date) -> list[dt.date]:
-    """Last day of every calendar month from start's month to end's month."""
-    out = []
-    y, m = start.year, start.month
-    while (y, m) <= (end.year, end.month):
-        ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
-        out.append(dt.date(ny, nm, 1) - dt.timedelta(days=1))
-        y, m = ny, nm
-    return out

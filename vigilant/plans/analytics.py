@@ -21,17 +21,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigilant.functions.common import (MONEY, MONEY_SUM, OBS_END, OBS_START, SLA_DAYS,
+from vigilant.functions.common import (MONEY, MONEY_SUM, OBS_END, OBS_START,
                                        current_payments, distinct_customers, pct, pct_sql,
                                        sigmoid, sum_or_zero, year_month)
 from vigilant.operators.rules import churn_features, churn_logit, subscription_recurring_fees
 from vigilant.sources.tables import Tables
 
 
-def _spark(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def _month_index(d, origin: dt.date):
     """Calendar months from ``origin``'s month to the month of date ``d``."""
     return ((F.year(d) - origin.year) * 12 + (F.month(d) - origin.month)).cast("int")

@@ -153,10 +153,6 @@ def billing_run(t: Tables, target_root: str, obs_end: dt.date = OBS_END,
                     F.col("charge_month").cast("string")))
 
 
-def schema_ddl(name: str) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
-
-
 # Reference SQL (DuckDB) for the summaries the jobs return.
 
 def ingest_raw_tables_sql() -> str:
