@@ -70,6 +70,10 @@ CASES = {
     "revenue_at_risk_by_region": (analytics.revenue_at_risk_by_region,
                                   analytics.REVENUE_AT_RISK_BY_REGION_SQL.format(
                                       features=rules.CHURN_FEATURES_SQL)),
+    "ticket_resolution_sla": (analytics.ticket_resolution_sla,
+                              analytics.TICKET_RESOLUTION_SLA_SQL),
+    "churn_by_term_position": (analytics.churn_by_term_position,
+                               analytics.CHURN_BY_TERM_POSITION_SQL),
     "payment_reconciliation": (billing.payment_reconciliation,
                                billing.PAYMENT_RECONCILIATION_SQL.format(obs_end=OBS)),
     "revenue_leakage_by_month": (billing.revenue_leakage_by_month,

@@ -413,6 +413,55 @@ def monthly_customer_snapshots(t: Tables, first: dt.date = OBS_START,
                       F.coalesce("tickets_60d", F.lit(0)).cast("long").alias("tickets_60d"))
 
 
+def ticket_resolution_sla(t: Tables) -> DataFrame:
+    """Per issue type and month opened: tickets resolved within 24 and within 72 hours.
+
+    Tickets are distinct ticket_id. A ticket meets a target when it is resolved
+    (resolved_flag true) and its resolution time is at most the target; hours of
+    unresolved tickets do not count. Percentages are of all tickets in the group.
+    """
+    tk = t.support_tickets.dropDuplicates(["ticket_id"])
+    resolved = F.coalesce(F.col("resolved_flag"), F.lit(False))
+    hours = F.col("resolution_time_hours")
+    g = (tk.groupBy("issue_type", year_month(F.col("created_date")).alias("year_month"))
+         .agg(F.count(F.lit(1)).alias("tickets"),
+              F.count_if(resolved).alias("resolved"),
+              F.count_if(resolved & (hours <= 24)).alias("within_24h"),
+              F.count_if(resolved & (hours <= 72)).alias("within_72h")))
+    return g.select("issue_type", "year_month", F.col("tickets").cast("long"),
+                    F.col("resolved").cast("long"), F.col("within_24h").cast("long"),
+                    F.col("within_72h").cast("long"),
+                    pct(F.col("within_24h"), F.col("tickets")).alias("within_24h_pct"),
+                    pct(F.col("within_72h"), F.col("tickets")).alias("within_72h_pct"))
+
+
+def churn_by_term_position(t: Tables) -> DataFrame:
+    """Where in the contract term cancellations fall, per contract length.
+
+    For each cancelled subscription with a start date, a cancellation on or after
+    it and a customer contract length, the elapsed share of the term (30 x months
+    days) at cancellation puts it in a quarter of the term, or 'after_term'.
+    cancellations counts them; share_pct is their share of the contract length's
+    cancellations. Cancellations dated before the start are left to the status audit.
+    """
+    months = distinct_customers(t.customers.select("customer_id", "contract_length_months")) \
+        .where(F.col("contract_length_months").isNotNull())
+    s = (t.subscriptions.where(F.col("cancellation_date") >= F.col("start_date"))
+         .select("customer_id", "start_date", "cancellation_date")
+         .join(months, "customer_id", "inner"))
+    elapsed = F.datediff("cancellation_date", "start_date") / (
+        F.col("contract_length_months") * 30)
+    position = (F.when(elapsed < 0.25, "first_quarter").when(elapsed < 0.5, "second_quarter")
+                .when(elapsed < 0.75, "third_quarter").when(elapsed <= 1, "final_quarter")
+                .otherwise("after_term"))
+    g = (s.groupBy("contract_length_months", position.alias("term_position"))
+         .agg(F.count(F.lit(1)).alias("cancellations")))
+    total = F.sum("cancellations").over(Window.partitionBy("contract_length_months"))
+    return g.select("contract_length_months", "term_position",
+                    F.col("cancellations").cast("long"),
+                    pct(F.col("cancellations"), total).alias("share_pct"))
+
+
 # Reference SQL (DuckDB dialect).
 
 CHURN_RATE_BY_SEGMENT_SQL = " UNION ALL ".join(f"""
@@ -665,3 +714,37 @@ FROM s JOIN prob ON s.customer_id = prob.customer_id
 JOIN (SELECT DISTINCT customer_id, region FROM customers) c ON s.customer_id = c.customer_id
 GROUP BY c.region
 """
+
+TICKET_RESOLUTION_SLA_SQL = f"""
+SELECT issue_type, strftime(created_date, '%Y-%m') AS year_month,
+       CAST(COUNT(*) AS BIGINT) AS tickets,
+       CAST(COUNT(*) FILTER (WHERE resolved_flag) AS BIGINT) AS resolved,
+       CAST(COUNT(*) FILTER (WHERE resolved_flag AND resolution_time_hours <= 24) AS BIGINT)
+         AS within_24h,
+       CAST(COUNT(*) FILTER (WHERE resolved_flag AND resolution_time_hours <= 72) AS BIGINT)
+         AS within_72h,
+       {pct_sql('COUNT(*) FILTER (WHERE resolved_flag AND resolution_time_hours <= 24)',
+                'COUNT(*)')} AS within_24h_pct,
+       {pct_sql('COUNT(*) FILTER (WHERE resolved_flag AND resolution_time_hours <= 72)',
+                'COUNT(*)')} AS within_72h_pct
+FROM (SELECT DISTINCT * FROM support_tickets) t
+GROUP BY 1, 2
+"""
+
+CHURN_BY_TERM_POSITION_SQL = f"""
+WITH s AS (
+  SELECT c.contract_length_months,
+         CASE WHEN e < 0.25 THEN 'first_quarter' WHEN e < 0.5 THEN 'second_quarter'
+              WHEN e < 0.75 THEN 'third_quarter' WHEN e <= 1 THEN 'final_quarter'
+              ELSE 'after_term' END AS term_position
+  FROM (SELECT s.*, c.contract_length_months,
+               (s.cancellation_date - s.start_date) / (c.contract_length_months * 30.0) AS e
+        FROM subscriptions s
+        JOIN (SELECT DISTINCT customer_id, contract_length_months FROM customers
+              WHERE contract_length_months IS NOT NULL) c ON s.customer_id = c.customer_id
+        WHERE s.cancellation_date >= s.start_date) c),
+g AS (SELECT contract_length_months, term_position, COUNT(*) AS n FROM s GROUP BY 1, 2)
+SELECT contract_length_months, term_position, CAST(n AS BIGINT) AS cancellations,
+       {pct_sql('n', 'SUM(n) OVER (PARTITION BY contract_length_months)')} AS share_pct
+FROM g
+"""

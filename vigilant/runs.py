@@ -195,6 +195,14 @@ def revenue_at_risk_by_region(spark: SparkSession, root: str) -> DataFrame:
     return analytics.revenue_at_risk_by_region(tables(spark, root))
 
 
+def ticket_resolution_sla(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ticket_resolution_sla(tables(spark, root))
+
+
+def churn_by_term_position(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.churn_by_term_position(tables(spark, root))
+
+
 def monthly_customer_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_customer_snapshots(tables(spark, root))
 

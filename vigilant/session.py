@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 # Adaptive execution re-plans joins and partition counts from runtime sizes and
 # splits skewed join partitions (one customer account can hold a large share of
 # all payments). Session time zone is UTC so month and day boundaries do not
-# depend on the machine.
+# depend on the machine. Streaming state (payment versions, seen tickets) lives
+# in RocksDB, off the JVM heap, so it can grow with the ledger.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -18,8 +18,8 @@ the output table is the fold of the delta folders. Measures that are not sums
 (month, customer) pair counts while its count of current paid charges is
 positive.
 
-For large state stores set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+``vigilant.session.build_session`` selects the RocksDB state store, which keeps
+state off the JVM heap.
 """
 
 from __future__ import annotations
