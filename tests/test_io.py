@@ -119,3 +119,27 @@ def test_tables_bundle_items(spark):
                  ["customers", "subscriptions", "installations", "support_tickets", "upsells",
                   "payments"]])
     assert [n for n, _ in t.items()][:2] == ["customers", "subscriptions"]
+
+
+def test_billing_run_rerun_has_no_duplicates(spark, scratch):
+    import sys
+    sys.path.insert(0, os.path.dirname(__file__))
+    from edge_fixture import AS_OF, edge_tables
+    t = edge_tables(spark)
+    jobs.billing_run(t, scratch, AS_OF).count()
+    out = jobs.billing_run(t, scratch, AS_OF)
+    keys = [(r.subscription_id, r.charge_no) for r in out.collect()]
+    assert len(keys) == len(set(keys)) == 20
+    assert {r.charge_month for r in out.collect()} == {
+        "2024-01", "2024-02", "2024-03", "2024-04", "2024-05", "2024-06"}
+
+
+def test_analysis_run_writes_every_report(spark, scratch):
+    import sys
+    sys.path.insert(0, os.path.dirname(__file__))
+    from edge_fixture import edge_tables
+    out = {r.report_name: r.rows for r in jobs.analysis_run(edge_tables(spark), scratch).collect()}
+    assert out == {"table_row_counts": 6, "executive_kpis": 1, "churn_by_install_delay": 3,
+                   "churn_by_ticket": 2, "churn_by_upsell": 2, "monthly_revenue": 5,
+                   "top_lifetime_value": 6, "churn_driver_matrix": 3}
+    assert spark.read.parquet(os.path.join(scratch, "churn_driver_matrix")).count() == 3

@@ -129,3 +129,32 @@ def test_ticket_counts(spark, scratch):
                                  os.path.join(scratch, "out"))
     assert sorted(tuple(r) for r in out.collect()) == [
         (7, 2, 1, dt.date(2024, 3, 5)), (8, 1, 1, d)]
+
+
+def test_payments_upsert_is_order_free_and_reapplicable(spark, scratch):
+    rows = BATCH_1 + BATCH_2 + BATCH_3
+    forward = os.path.join(scratch, "forward")
+    for i, b in enumerate([BATCH_1, BATCH_2, BATCH_3]):
+        _add_batch(spark, forward, i, b)
+    a = S.payments_upsert(S.read_stream(spark, forward, "payments", 1),
+                          os.path.join(scratch, "a"))
+    backward = os.path.join(scratch, "backward")
+    for i, b in enumerate([BATCH_3, BATCH_2, BATCH_1, BATCH_2]):
+        _add_batch(spark, backward, i, b)          # batch 2 applied twice
+    b = S.payments_upsert(S.read_stream(spark, backward, "payments", 1),
+                          os.path.join(scratch, "b"))
+    assert _same(a, b)
+    assert _same(a, current_payments(from_rows(spark, "payments", rows)))
+
+
+def test_monthly_kpi_refresh_attaches_cancellations(spark, scratch):
+    src = os.path.join(scratch, "src")
+    for i, b in enumerate([BATCH_1, BATCH_2, BATCH_3]):
+        _add_batch(spark, src, i, b)
+    subs = from_rows(spark, "subscriptions", [
+        (1, 10, JAN, D("30.00"), "cancelled", dt.date(2024, 1, 20)),
+        (2, 11, JAN, D("30.00"), "cancelled", dt.date(2024, 3, 2))])
+    out = S.monthly_kpi_refresh(S.read_stream(spark, src, "payments", 1), subs,
+                                os.path.join(scratch, "out"))
+    got = {r.year_month: (r.payments_total, r.churned_customers) for r in out.collect()}
+    assert got == {"2024-01": (4, 1), "2024-02": (2, 0)}
