@@ -17,9 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Coalesce small shuffle partitions to about this size instead of keeping
-    # as many as there are cores; skewed join partitions are split towards it.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # Target size when skewed join partitions are split.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
