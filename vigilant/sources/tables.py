@@ -7,7 +7,6 @@ columns or types drift fails the load instead of silently changing a report.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,24 +59,35 @@ CORE_TABLES = ["customers", "subscriptions", "installations", "support_tickets",
 ALL_TABLES = CORE_TABLES + ["fee_quotes", "install_forecasts"]
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The bundle of raw tables every job reads from."""
+    """The bundle of raw tables every job reads from.
 
-    customers: DataFrame
-    subscriptions: DataFrame
-    installations: DataFrame
-    support_tickets: DataFrame
-    upsells: DataFrame
-    payments: DataFrame
-    fee_quotes: DataFrame | None = None
-    install_forecasts: DataFrame | None = None
+    Tables can be given as DataFrames or, through ``loader``, read on first use,
+    so a job only lists and checks the files of the tables it actually touches.
+    """
+
+    def __init__(self, customers=None, subscriptions=None, installations=None,
+                 support_tickets=None, upsells=None, payments=None, fee_quotes=None,
+                 install_forecasts=None, *, loader=None):
+        given = dict(zip(ALL_TABLES, [customers, subscriptions, installations, support_tickets,
+                                      upsells, payments, fee_quotes, install_forecasts]))
+        self.__dict__["_frames"] = {n: df for n, df in given.items() if df is not None}
+        self.__dict__["_loader"] = loader
+
+    def __getattr__(self, name: str):
+        if name not in ALL_TABLES:
+            raise AttributeError(name)
+        frames = self.__dict__["_frames"]
+        if name not in frames:
+            loader = self.__dict__["_loader"]
+            frames[name] = loader(name) if loader is not None else None
+        return frames[name]
 
     def items(self):
-        for f in fields(self):
-            df = getattr(self, f.name)
+        for name in ALL_TABLES:
+            df = getattr(self, name)
             if df is not None:
-                yield f.name, df
+                yield name, df
 
 
 class SchemaMismatch(ValueError):
@@ -109,12 +119,15 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet",
                 names: list[str] | None = None) -> Tables:
-    """Scan the raw tables under ``root`` by name (``<name>.parquet`` or a CSV folder)."""
-    names = names or [n for n in ALL_TABLES
-                      if fmt != "parquet" or os.path.exists(table_path(root, n, fmt))
-                      or n in CORE_TABLES]
-    loaded = {n: read_table(spark, root, n, fmt) for n in names}
-    return Tables(**loaded)
+    """The raw tables under ``root`` (``<name>.parquet`` or a CSV folder), read on first use.
+
+    Optional tables that are absent come back as None.
+    """
+    if names is None:
+        names = [n for n in ALL_TABLES if n in CORE_TABLES or fmt != "parquet"
+                 or os.path.exists(table_path(root, n, fmt)) or "://" in root]
+    wanted = set(names)
+    return Tables(loader=lambda n: read_table(spark, root, n, fmt) if n in wanted else None)
 
 
 def from_rows(spark: SparkSession, name: str, rows: list) -> DataFrame:
