@@ -36,15 +36,19 @@ def _one_row(spark: SparkSession, row: dict, ddl: str) -> DataFrame:
     return spark.createDataFrame([tuple(row.values())], ddl)
 
 
-def _auc(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:
+def _auc(scored: DataFrame, score: str = "score", label: str = "label",
+         counts: tuple[int, int] | None = None) -> float | None:
     """Area under the ROC curve, ties counting one half; None without both classes.
 
     BinaryClassificationEvaluator sorts by score across the cluster and groups
     ties into one threshold, so its trapezoidal area equals the pairwise share.
-    numBins=0 keeps every distinct score (no down-sampling).
+    numBins=0 keeps every distinct score (no down-sampling). ``counts`` (positives,
+    rows) saves a pass when the caller already has them.
     """
-    counts = scored.agg(F.sum(label).alias("p"), F.count(F.lit(1)).alias("n")).first()
-    pos, n = int(counts["p"] or 0), int(counts["n"] or 0)
+    if counts is None:
+        row = scored.agg(F.sum(label).alias("p"), F.count(F.lit(1)).alias("n")).first()
+        counts = (int(row["p"] or 0), int(row["n"] or 0))
+    pos, n = counts
     if pos == 0 or pos == n:
         return None
     ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label,
@@ -56,8 +60,10 @@ def _auc(scored: DataFrame, score: str = "score", label: str = "label") -> float
 def risk_score_evaluation(t: Tables) -> DataFrame:
     """Population size, churn share and ROC AUC of the fixed churn score."""
     pop = churn_population(t).withColumn("score", sigmoid(churn_logit()))
-    stats = pop.agg(F.count(F.lit(1)).alias("customers"), F.avg("label").alias("rate")).first()
-    auc = _auc(pop) if stats["customers"] else None
+    stats = pop.agg(F.count(F.lit(1)).alias("customers"), F.avg("label").alias("rate"),
+                    F.sum("label").alias("churned")).first()
+    n, churned = int(stats["customers"]), int(stats["churned"] or 0)
+    auc = _auc(pop, counts=(churned, n)) if n else None
     rate = float(stats["rate"]) if stats["rate"] is not None else None
     return _one_row(pop.sparkSession,
                     {"customers": int(stats["customers"]), "churn_rate": rate, "auc": auc},
