@@ -110,7 +110,9 @@ def export_views(t: Tables, as_of: dt.date, target_root: str) -> DataFrame:
     rows = []
     for name in registered:
         path = os.path.join(target_root, name)
-        write_table(spark.table(name), path, "csv")
+        df = spark.table(name)
+        # One row per month: small and bounded, so it is saved as a single file.
+        write_table(df.coalesce(1) if name == "v_monthly_kpis" else df, path, "csv")
         rows.append((name, spark.read.option("header", "true").option("multiLine", "true")
                      .csv(path).count()))
     return _summary(spark, rows, "view_name string, rows bigint")
