@@ -76,13 +76,18 @@ def ingest_raw_tables(spark: SparkSession, source_root: str, target_root: str) -
 
 
 def export_tables_csv(t: Tables, target_root: str) -> DataFrame:
-    """Write the six core tables as CSV folders with a header; rows written per table."""
+    """Write the six core tables as CSV folders with a header; rows written per table.
+
+    Every stored row is written, so the count comes from the stored table (cheap
+    for Parquet: row counts live in the file footers) rather than from parsing the
+    CSV output again; ``load_csv_tables`` checks the round trip itself.
+    """
     spark = t.customers.sparkSession
     rows = []
     for name in CORE_TABLES:
-        path = os.path.join(target_root, name)
-        write_table(getattr(t, name), path, "csv")
-        rows.append((name, read_csv_table(spark, path, name).count()))
+        df = getattr(t, name)
+        write_table(df, os.path.join(target_root, name), "csv")
+        rows.append((name, df.count()))
     return _summary(spark, rows, "table_name string, rows bigint")
 
 
