@@ -158,3 +158,27 @@ def test_monthly_kpi_refresh_attaches_cancellations(spark, scratch):
                                 os.path.join(scratch, "out"))
     got = {r.year_month: (r.payments_total, r.churned_customers) for r in out.collect()}
     assert got == {"2024-01": (4, 1), "2024-02": (2, 0)}
+
+
+def test_watermarked_kpis_finalise_and_drop_late_records(spark, scratch):
+    # Made-up settled charges, one month per batch, then a late January one.
+    jan, feb, mar = dt.date(2024, 1, 15), dt.date(2024, 2, 15), dt.date(2024, 3, 15)
+    apr = dt.date(2024, 4, 15)
+    batches = [
+        [(1, 1, jan, D("10.00"), "paid", ts("2024-01-15 09:00")),
+         (2, 1, jan, D("5.00"), "failed", ts("2024-01-15 10:00")),
+         (2, 1, jan, D("5.00"), "failed", ts("2024-01-15 10:00"))],   # re-delivery
+        [(3, 2, feb, D("20.00"), "paid", ts("2024-02-15 09:00"))],
+        [(4, 2, mar, D("30.00"), "paid", ts("2024-03-15 09:00"))],
+        [(6, 2, apr, D("40.00"), "paid", ts("2024-04-15 09:00"))],    # January is final now
+        [(5, 3, jan, D("99.00"), "paid", ts("2024-04-20 09:00"))],    # too late for January
+    ]
+    src = os.path.join(scratch, "src")
+    for i, b in enumerate(batches):
+        _add_batch(spark, src, i, b)
+    out = S.stream_monthly_kpis_watermarked(S.read_stream(spark, src, "payments", 1),
+                                            os.path.join(scratch, "out"))
+    got = {r.year_month: (r.revenue_paid, r.payments_total, r.payments_paid, r.payments_failed)
+           for r in out.collect()}
+    assert got["2024-01"] == (D("10.00"), 2, 1, 1)
+    assert "2024-04" not in got

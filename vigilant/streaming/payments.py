@@ -361,10 +361,12 @@ def stream_monthly_kpis_watermarked(stream: DataFrame, out_root: str,
 
     Only settled outcomes count: the first 'paid' or 'failed' record of each
     payment_id (pending versions are superseded later). The event time of a
-    record is the last day of its payment month; with a watermark delay of
-    ``31 x lateness_months`` days a month is finalised, and its row appended,
-    once records dated ``lateness_months + 1`` months later have arrived. Records
-    of a finalised month arriving after that are dropped by the watermark.
+    record is the last day of its payment month and the watermark trails the
+    latest event time seen by ``31 x lateness_months`` days. As in any Spark
+    stream, a batch works with the watermark reached by the batches before it: a
+    month's row is appended in the first batch whose watermark is past the
+    month's last day, and records of that month arriving in later batches are
+    dropped.
     """
     settled = (stream.where(_paid() | _failed())
                .withColumn("event_time", F.to_timestamp(F.last_day("payment_date")))
