@@ -143,3 +143,14 @@ def test_analysis_run_writes_every_report(spark, scratch):
                    "churn_by_ticket": 2, "churn_by_upsell": 2, "monthly_revenue": 5,
                    "top_lifetime_value": 6, "churn_driver_matrix": 3}
     assert spark.read.parquet(os.path.join(scratch, "churn_driver_matrix")).count() == 3
+
+
+def test_load_tables_from_csv_folders(spark, data_dir, scratch):
+    from vigilant.plans import reports
+    from vigilant.sources.tables import load_tables, write_tables
+    stored = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    write_tables(stored, scratch, "csv")
+    from_csv = load_tables(spark, scratch, fmt="csv")
+    assert sorted(reports.table_row_counts(from_csv).collect()) == sorted(
+        reports.table_row_counts(stored).collect())
+    assert _same(reports.churn_driver_matrix(from_csv), reports.churn_driver_matrix(stored))
