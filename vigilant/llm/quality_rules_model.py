@@ -102,7 +102,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, n_trees: int
     sample = F.broadcast(clean.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
                          .withColumnRenamed("doc_id", "_labelled"))
     data = stored(with_statistics(docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("_labelled"))),
-                  "quality-sample")
+                  "quality-sample").coalesce(4)
     features = array_to_vector(F.array(*STATISTICS)).alias("features")
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird",
                                     minInstancesPerNode=5).fit(data.select("label", features))
