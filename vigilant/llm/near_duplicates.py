@@ -205,7 +205,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(
         sets.select(F.col("first_doc").alias("doc_id"), "class", "n"), "doc_id")
     clusters = _clusters(_postings(texts, size, percent), sets.select("class", "n", "quarters"), percent)
-    members = texts.join(clusters.select(F.col("node").alias("class"), F.col("component").alias("cluster")), "class")
+    # Only texts with possible partners are read again.
+    needed = clusters.select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(sets, "class").select(
+        F.col("first_doc").alias("doc_id"), "class", "n", "cluster")
+    members = docs.where("text IS NOT NULL").select("doc_id", "text").join(needed, "doc_id")
     components = connected_components(_links(members, size, percent))
     linked = sets.select("class", "first_doc").join(
         components.select(F.col("node").alias("class"), "component"), "class", "left")
