@@ -13,9 +13,9 @@ TABLES = ["customers", "subscriptions", "installations", "support_tickets", "ups
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 

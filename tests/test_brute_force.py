@@ -66,13 +66,24 @@ def test_ticket_propensity_model_is_the_mle(spark, data_dir):
     assert {v[1] for v in got.values()} == {len(y)}
 
 
+def retries(t, pay, nxt):
+    """Charges of equal amount whose customer has a live subscription on the first one's date."""
+    spans = {}
+    for s in t.subscriptions.collect():
+        if s.start_date is not None:
+            spans.setdefault(s.customer_id, []).append((s.start_date, s.cancellation_date))
+    live = [any(a <= day and (b is None or b >= day) for a, b in spans.get(customer, []))
+            for customer, day in zip(pay.customer_id, pay.payment_date)]
+    return ((pay.amount == nxt.amount) | (pay.amount.isna() & nxt.amount.isna())) & pd.Series(live, index=pay.index)
+
+
 def test_retry_links_follow_the_next_charge(t):
     pay = t.payments.toPandas()
     pay = (pay.sort_values("recorded_at").groupby("payment_id").tail(1)
            .sort_values(["customer_id", "payment_date", "recorded_at", "payment_id"]))
     nxt = pay.groupby("customer_id").shift(-1)
     gap = (pd.to_datetime(nxt.payment_date) - pd.to_datetime(pay.payment_date)).dt.days
-    mask = (pay.payment_status == "failed") & nxt.payment_id.notna() & (gap <= 10)
+    mask = (pay.payment_status == "failed") & nxt.payment_id.notna() & (gap <= 10) & retries(t, pay, nxt)
     expected = set(zip(pay.payment_id[mask], nxt.payment_id[mask].astype("int64")))
     got = {(r.failed_payment_id, r.retry_payment_id)
            for r in billing.link_payment_retries(t).collect()}
@@ -86,7 +97,7 @@ def test_dunning_chains_follow_consecutive_retries(t):
            .reset_index(drop=True))
     nxt = pay.groupby("customer_id").shift(-1)
     gap = (pd.to_datetime(nxt.payment_date) - pd.to_datetime(pay.payment_date)).dt.days
-    link = (pay.payment_status == "failed") & nxt.payment_id.notna() & (gap <= 10)
+    link = (pay.payment_status == "failed") & nxt.payment_id.notna() & (gap <= 10) & retries(t, pay, nxt)
     chains, current = [], None
     for i in range(len(pay)):
         if link[i]:

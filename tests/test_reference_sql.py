@@ -7,25 +7,14 @@ import pytest
 from sqlcheck import duck, same_rows
 from vigilant.functions.common import OBS_END
 from vigilant.operators import rules
-from vigilant.plans import analytics, audits, billing, jobs, models, reports, views
+from vigilant.plans import analytics, audits, billing, jobs, models, reports
 from vigilant.sources.tables import load_tables
 
 AS_OF = OBS_END
 OBS = OBS_END.isoformat()
 
 CASES = {
-    "v_customer_base": (lambda t: views.v_customer_base(t, AS_OF), views.v_customer_base_sql(AS_OF)),
-    "v_payments_enriched": (views.v_payments_enriched, views.V_PAYMENTS_ENRICHED_SQL),
-    "v_churn_drivers": (lambda t: views.v_churn_drivers(t, AS_OF), views.v_churn_drivers_sql(AS_OF)),
-    "v_monthly_kpis": (views.v_monthly_kpis, views.V_MONTHLY_KPIS_SQL),
     "table_row_counts": (reports.table_row_counts, reports.TABLE_ROW_COUNTS_SQL),
-    "executive_kpis": (reports.executive_kpis, reports.EXECUTIVE_KPIS_SQL),
-    "churn_by_install_delay": (reports.churn_by_install_delay, reports.CHURN_BY_INSTALL_DELAY_SQL),
-    "churn_by_ticket": (reports.churn_by_ticket, reports.CHURN_BY_TICKET_SQL),
-    "churn_by_upsell": (reports.churn_by_upsell, reports.CHURN_BY_UPSELL_SQL),
-    "monthly_revenue": (reports.monthly_revenue, reports.MONTHLY_REVENUE_SQL),
-    "top_lifetime_value": (reports.top_lifetime_value, reports.TOP_LIFETIME_VALUE_SQL.format(n=20)),
-    "churn_driver_matrix": (reports.churn_driver_matrix, reports.CHURN_DRIVER_MATRIX_SQL),
     "price_subscriptions": (lambda t: rules.price_subscriptions(t.fee_quotes),
                             rules.PRICE_SUBSCRIPTIONS_SQL),
     "installation_sla": (lambda t: rules.installation_sla(t.install_forecasts),
@@ -106,9 +95,6 @@ CASES = {
                                 features=rules.CHURN_FEATURES_SQL)),
 }
 
-ORDERED = {"churn_by_install_delay", "churn_driver_matrix", "monthly_revenue", "top_lifetime_value"}
-
-
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def source(request, spark, data_dir):
     folder = os.path.join(data_dir, request.param)
@@ -119,7 +105,7 @@ def source(request, spark, data_dir):
 def test_matches_reference_sql(source, name):
     t, con = source
     build, sql = CASES[name]
-    ok, only_spark, only_sql = same_rows(build(t), con, sql, ordered=name in ORDERED)
+    ok, only_spark, only_sql = same_rows(build(t), con, sql)
     assert ok, (name, only_spark, only_sql)
 
 

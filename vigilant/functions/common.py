@@ -107,7 +107,7 @@ def pct_sql(a: str, b: str) -> str:
 
 def _exact_div(x: Column, y: Column) -> Column:
     """Integer floor division of non-negative longs, without a detour through floats."""
-    return ((x - x % y) / y).cast("long")
+    return F.call_function("div", x, y)
 
 
 def clamp(x: Column, lo: float, hi: float) -> Column:

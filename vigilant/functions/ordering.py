@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigilant.session import work_dir
+
 
 def with_row_index(df: DataFrame, order_cols: list, name: str = "row_index") -> DataFrame:
     """Add ``name``: the 0-based position of each row in the total order ``order_cols``.
@@ -24,6 +26,8 @@ def with_row_index(df: DataFrame, order_cols: list, name: str = "row_index") ->
     counted and added back; this needs a checkpoint folder on the session.
     """
     cols = df.columns
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        work_dir(df.sparkSession, "checkpoint")  # sets the session's folder
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mid"))

@@ -21,7 +21,7 @@ from vigilant.functions.common import (CHANNEL_FEE_ADJUSTMENTS, CYCLE_DAYS, FEE_
 from vigilant.sources.tables import Tables
 
 _ADJ = DecimalType(4, 2)
-_EXACT = DecimalType(24, 10)
+_EXACT = DecimalType(38, 30)  # fees have at most 17 significant digits
 
 # Coefficients of the fixed churn score.
 CHURN_INTERCEPT = -2.1

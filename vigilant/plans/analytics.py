@@ -238,7 +238,7 @@ def fee_by_region_channel(t: Tables) -> DataFrame:
                        "acquisition_channel")
     return (s.groupBy("region", "acquisition_channel")
             .agg(F.count(F.lit(1)).cast("long").alias("subscriptions"),
-                 F.avg("monthly_fee").cast("double").alias("avg_fee"),
+                 (F.sum("monthly_fee").cast("double") / F.count("monthly_fee")).alias("avg_fee"),
                  F.min("monthly_fee").cast(MONEY).alias("min_fee"),
                  F.max("monthly_fee").cast(MONEY).alias("max_fee")))
 

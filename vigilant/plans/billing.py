@@ -125,9 +125,10 @@ def link_payment_retries(t: Tables, retry_days: int = 10) -> DataFrame:
     """Link every failed charge to the customer's next charge when it follows within retry_days.
 
     The next charge is the following row in (customer, date, arrival, id) order,
-    found by an equi-join on global position. Each link carries the subscription
-    that was live on the failed charge's date (earliest start when several), the
-    retry's outcome and its attempt number in the chain of consecutive retries.
+    found by an equi-join on global position. It must have the same amount, and a
+    subscription must have been live on the failed charge's date (with several, the
+    earliest start counts): the house account has charges but no subscription, so no
+    retries. Each link carries the subscription, the retry's outcome and its attempt number in the chain of consecutive retries.
     """
     pay = current_payments(t.payments).select(*_ORDER, "payment_status", "amount")
     idx = with_row_index(pay, _ORDER, "g")
@@ -135,6 +136,7 @@ def link_payment_retries(t: Tables, retry_days: int = 10) -> DataFrame:
     links = (idx.where(F.col("payment_status") == "failed")
              .join(nxt, F.col("r_g") == F.col("g") + 1, "inner")
              .where((F.col("r_customer_id") == F.col("customer_id"))
+                    & F.col("r_amount").eqNullSafe(F.col("amount"))
                     & (F.datediff("r_payment_date", "payment_date").between(0, retry_days))))
     links = links.select(
         "customer_id", F.col("payment_id").alias("failed_payment_id"),
@@ -147,15 +149,14 @@ def link_payment_retries(t: Tables, retry_days: int = 10) -> DataFrame:
         F.col("g"))
     subs = t.subscriptions.select("customer_id", "subscription_id", "start_date",
                                   "cancellation_date")
-    live = (links.join(subs, "customer_id", "left")
-            .where(F.col("subscription_id").isNull()
-                   | ((F.col("start_date") <= F.col("failed_date"))
-                      & (F.col("cancellation_date").isNull()
-                         | (F.col("cancellation_date") >= F.col("failed_date")))))
+    live = (links.join(subs, "customer_id")
+            .where((F.col("start_date") <= F.col("failed_date"))
+                   & (F.col("cancellation_date").isNull()
+                      | (F.col("cancellation_date") >= F.col("failed_date"))))
             .groupBy("failed_payment_id")
             .agg(F.min(F.struct("start_date", "subscription_id")).alias("_s")))
     out = links.join(live.select("failed_payment_id", F.col("_s.subscription_id")),
-                     "failed_payment_id", "left")
+                     "failed_payment_id")
     # A failed retry that is retried again extends the chain: attempt numbers come
     # from runs of consecutive links, g minus the position among links.
     ranked = with_row_index(out, ["g"], "_k")

@@ -17,7 +17,7 @@ from vigilant.functions.common import OBS_END, current_payments, year_month
 from vigilant.operators.rules import billing_schedule
 from vigilant.plans import reports, views
 from vigilant.sources.tables import (ALL_TABLES, CORE_TABLES, SCHEMAS, Tables, read_csv_table,
-                                     read_table, write_table)
+                                     read_table, table_path, write_table)
 
 
 def _summary(spark: SparkSession, rows: list, ddl: str) -> DataFrame:
@@ -47,7 +47,7 @@ def _quarantine_reason(name: str, df: DataFrame, customers: DataFrame,
 def ingest_raw_tables(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
     """Read the raw tables with declared schemas, quarantine, collapse repeats and versions.
 
-    Writes ``clean/<table>`` (input columns and types, values as stored) and
+    Writes ``clean/<table>.parquet`` (input columns and types, values as stored) and
     ``quarantine/<table>`` (the rejected rows plus a ``reason`` column). Exact
     repeats collapse to one row; payments keep only their latest version.
     """
@@ -63,7 +63,7 @@ def ingest_raw_tables(spark: SparkSession, source_root: str, target_root: str) -
         # Payments: the latest version per payment_id also collapses exact copies,
         # which share (payment_id, recorded_at); other tables drop whole-row repeats.
         good = current_payments(good) if name == "payments" else good.distinct()
-        clean_path = os.path.join(target_root, "clean", name)
+        clean_path = table_path(os.path.join(target_root, "clean"), name)
         bad_path = os.path.join(target_root, "quarantine", name)
         write_table(good, clean_path, "parquet")
         write_table(bad, bad_path, "parquet")
@@ -101,7 +101,8 @@ def load_csv_tables(spark: SparkSession, csv_root: str, stored: Tables) -> DataF
     for name in CORE_TABLES:
         loaded = read_csv_table(spark, os.path.join(csv_root, name), name)
         orig = getattr(stored, name)
-        n = loaded.count()
+        # The checksum makes every value parse; a bare count would skip that.
+        n = loaded.agg(F.count(F.lit(1)), F.max(F.xxhash64(*loaded.columns))).first()[0]
         equal = (n == orig.count() and loaded.exceptAll(orig).isEmpty()
                  and orig.exceptAll(loaded).isEmpty())
         rows.append((name, n, bool(equal)))
@@ -193,15 +194,3 @@ EXPORT_TABLES_CSV_SQL = " UNION ALL ".join(
 BILLING_RUN_SQL = """
 SELECT *, strftime(payment_date, '%Y-%m') AS charge_month FROM ({schedule}) s
 """
-
-
-def export_views_sql(view_sql: dict) -> str:
-    return " UNION ALL ".join(
-        f"SELECT '{n}' AS view_name, CAST(COUNT(*) AS BIGINT) AS rows FROM ({q}) v"
-        for n, q in view_sql.items())
-
-
-def analysis_run_sql(report_sql: dict) -> str:
-    return " UNION ALL ".join(
-        f"SELECT '{n}' AS report_name, CAST(COUNT(*) AS BIGINT) AS rows FROM ({report_sql[n]}) r"
-        for n in ANALYSIS_REPORTS)

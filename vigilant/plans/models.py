@@ -13,7 +13,7 @@ import math
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilant.functions.common import CHANNELS, REGIONS, distinct_customers, sigmoid
@@ -58,16 +58,21 @@ def _auc(scored: DataFrame, score: str = "score", label: str = "label",
 
 
 def risk_score_evaluation(t: Tables) -> DataFrame:
-    """Population size, churn share and ROC AUC of the fixed churn score."""
+    """Population size, churn share and ROC AUC of the fixed churn score.
+
+    Customers are first grouped by score, of which there are a few hundred; the AUC
+    is the share of (churned, kept) pairs that the score orders rightly, ties half.
+    """
     pop = churn_population(t).withColumn("score", sigmoid(churn_logit()))
-    stats = pop.agg(F.count(F.lit(1)).alias("customers"), F.avg("label").alias("rate"),
-                    F.sum("label").alias("churned")).first()
-    n, churned = int(stats["customers"]), int(stats["churned"] or 0)
-    auc = _auc(pop, counts=(churned, n)) if n else None
-    rate = float(stats["rate"]) if stats["rate"] is not None else None
-    return _one_row(pop.sparkSession,
-                    {"customers": int(stats["customers"]), "churn_rate": rate, "auc": auc},
-                    "customers bigint, churn_rate double, auc double")
+    by_score = pop.groupBy("score").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("churned"))
+    kept = F.col("n") - F.col("churned")
+    below = F.coalesce(F.sum(kept).over(Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = (by_score.withColumn("right", F.col("churned") * (below + kept / 2)).withColumn("kept", kept)
+             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("customers"), F.sum("churned").alias("churned"),
+                  F.sum("kept").alias("kept"), F.sum("right").alias("right")))
+    pairs = F.col("churned").cast("double") * F.col("kept")
+    return total.select("customers", F.try_divide(F.col("churned"), F.col("customers")).cast("double").alias("churn_rate"),
+                        F.try_divide(F.col("right"), pairs).cast("double").alias("auc"))
 
 
 def churn_score_deciles(t: Tables) -> DataFrame:
@@ -75,7 +80,7 @@ def churn_score_deciles(t: Tables) -> DataFrame:
     pop = churn_population(t).withColumn("score", sigmoid(churn_logit()))
     ranked = with_row_index(pop.select("customer_id", "label", "score"),
                             ["score", "customer_id"], "r")
-    n = pop.count()
+    n = ranked.count()
     return (ranked.withColumn("decile", (F.floor(F.col("r") * 10 / F.lit(n)) + 1).cast("int"))
             .groupBy("decile")
             .agg(F.count(F.lit(1)).cast("long").alias("customers"),
@@ -83,36 +88,39 @@ def churn_score_deciles(t: Tables) -> DataFrame:
                  F.avg("label").cast("double").alias("churn_rate")))
 
 
-def calibrate_churn_intercept(t: Tables, tol: float = 1e-9, max_iter: int = 100) -> DataFrame:
+def calibrate_churn_intercept(t: Tables, tol: float = 1e-9) -> DataFrame:
     """Intercept b at which the mean fixed-coefficient score equals the observed churn share.
 
-    The population is reduced to (linear predictor without intercept, rows,
-    churned) per distinct predictor value; Newton steps on the mean score then
-    each cost one small aggregation.
+    The population is reduced to rows per distinct linear predictor without intercept.
+    The mean score rises with b, so the root is bracketed; Newton steps that leave the
+    bracket are replaced by bisection. Each step costs one small aggregation. All columns are null if nobody or everybody churned.
     """
     pop = churn_population(t)
     compact = (pop.groupBy(churn_logit(0.0).alias("x"))
                .agg(F.count(F.lit(1)).alias("w"), F.sum("label").alias("y"))).cache()
+    ddl = "intercept double, target_rate double, mean_prob double"
     try:
-        tot = compact.agg(F.sum("w").alias("n"), F.sum("y").alias("p")).first()
+        tot = compact.agg(F.sum("w").alias("n"), F.sum("y").alias("p"),
+                          F.min("x").alias("lo"), F.max("x").alias("hi")).first()
         n, p = int(tot["n"] or 0), int(tot["p"] or 0)
-        ddl = "intercept double, target_rate double, mean_prob double"
-        if n == 0 or p == 0 or p == n:
-            return _one_row(pop.sparkSession, {"intercept": None, "target_rate":
-                                               (p / n if n else None), "mean_prob": None}, ddl)
+        if p in (0, n):
+            return _one_row(pop.sparkSession, dict.fromkeys(["intercept", "target_rate", "mean_prob"]), ddl)
         target = p / n
-        b = math.log(target / (1 - target))
-        mean = None
-        for _ in range(max_iter):
-            s = sigmoid(F.lit(b) + F.col("x"))
-            r = compact.agg((F.sum(F.col("w") * s) / n).alias("m"),
-                            (F.sum(F.col("w") * s * (1 - s)) / n).alias("d")).first()
-            mean, slope = float(r["m"]), float(r["d"])
-            if abs(mean - target) < tol or slope <= 0:
-                break
-            b -= (mean - target) / slope
-        return _one_row(pop.sparkSession, {"intercept": b, "target_rate": target,
-                                           "mean_prob": mean}, ddl)
+        # With all predictors at one end of their range, the intercept would be exact there.
+        log_odds = math.log(target / (1 - target))
+        low, high = log_odds - float(tot["hi"]) - 1e-6, log_odds - float(tot["lo"]) + 1e-6
+        b = log_odds
+        while True:
+            if not low < b < high:
+                b = (low + high) / 2
+            p_x = sigmoid(F.lit(b) + F.col("x"))
+            mean, slope = compact.agg(F.sum(F.col("w") * p_x) / n, F.sum(F.col("w") * p_x * (1 - p_x)) / n).first()
+            if abs(mean - target) < tol:
+                return _one_row(pop.sparkSession, {"intercept": b, "target_rate": target, "mean_prob": mean}, ddl)
+            low, high = (b, high) if mean < target else (low, b)
+            if math.nextafter(low, high) >= high:
+                raise ArithmeticError(f"no intercept gives a mean score within {tol} of {target}")
+            b += (target - mean) / slope if slope else math.inf
     finally:
         compact.unpersist()
 

@@ -22,16 +22,9 @@ AS_OF = OBS_END
 
 
 def tables(spark: SparkSession, root: str) -> Tables:
-    # Some jobs cut lineage with checkpoint(); make sure a folder is configured.
-    prepare(spark)
     return load_tables(spark, root)
 
 
-def prepare(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        work_dir(spark, "checkpoint")
-
-
 # Views
 
 def v_customer_base(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -326,24 +319,24 @@ def approx_delay_quantiles_by_region(spark: SparkSession, root: str) -> DataFram
     return sketches.approx_delay_quantiles_by_region(tables(spark, root))
 
 
-# Jobs that write their results to a fresh folder under the checkpoint folder
+# Jobs that write their results to ``target``, replacing what an earlier run left there.
+# Without a target, they use a fresh folder under the checkpoint folder.
 
-def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    prepare(spark)
-    return jobs.ingest_raw_tables(spark, root, work_dir(spark, "ingest_raw_tables"))
+def ingest_raw_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return jobs.ingest_raw_tables(spark, root, target or work_dir(spark, "ingest_raw_tables"))
 
 
-def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.export_tables_csv(tables(spark, root), work_dir(spark, "export_tables_csv"))
+def export_tables_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return jobs.export_tables_csv(tables(spark, root), target or work_dir(spark, "export_tables_csv"))
 
 
-def export_views(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return jobs.export_views(tables(spark, root), as_of, work_dir(spark, "export_views"))
+def export_views(spark: SparkSession, root: str, target: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    return jobs.export_views(tables(spark, root), as_of, target or work_dir(spark, "export_views"))
 
 
-def analysis_run(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.analysis_run(tables(spark, root), work_dir(spark, "analysis_run"))
+def analysis_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return jobs.analysis_run(tables(spark, root), target or work_dir(spark, "analysis_run"))
 
 
-def billing_run(spark: SparkSession, root: str, obs_end: dt.date = OBS_END) -> DataFrame:
-    return jobs.billing_run(tables(spark, root), work_dir(spark, "billing_run"), obs_end)
+def billing_run(spark: SparkSession, root: str, target: str | None = None, obs_end: dt.date = OBS_END) -> DataFrame:
+    return jobs.billing_run(tables(spark, root), target or work_dir(spark, "billing_run"), obs_end)

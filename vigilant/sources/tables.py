@@ -157,13 +157,13 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV folder with a header, with or without a byte-order mark.
 
     FAILFAST makes a date or number that does not parse fail the load instead of
-    becoming NULL. A byte-order mark can only precede the header line, which is
-    skipped: column names and types come from the declared schema.
+    becoming NULL, and so does a header that differs from the declared columns or their
+    order.
     """
     schema = SCHEMAS[name]
     df = (spark.read.schema(schema).options(**CSV_OPTIONS)
           .option("emptyValue", _EMPTY_MARK)
-          .option("mode", "FAILFAST").option("enforceSchema", "true").csv(path))
+          .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
     # An unquoted empty field is NULL; a quoted empty field ("") is the empty string.
     return df.select(*[
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
@@ -183,12 +183,12 @@ def write_table(df: DataFrame, path: str, fmt: str) -> None:
 
 def write_tables(tables: Tables, root: str, fmt: str = "parquet",
                  names: list[str] | None = None) -> dict[str, str]:
-    """Write each table to its own folder under ``root``; returns name -> path."""
+    """Write each table to its own folder under ``root``, where ``load_tables`` finds it; returns name -> path."""
     out = {}
     for name, df in tables.items():
         if names is not None and name not in names:
             continue
-        path = os.path.join(root, name)
+        path = table_path(root, name, fmt)
         write_table(df, path, fmt)
         out[name] = path
     return out

@@ -9,14 +9,12 @@ adding to it: a restart neither loses nor double counts.
 
 Later versions of a payment
 ---------------------------
-``payment_version_changes`` emits, per batch, each newly arrived version of a
-payment with sign +1 and each version that a later one (latest ``recorded_at``)
-has replaced with sign -1; exact re-deliveries change nothing. Every
-measure is then a sum of signed deltas, keyed by month, day or customer, and
-the output table is the fold of the delta folders. Measures that are not sums
-(distinct customers, latest date) are folded from signed per-key counts: a
-(month, customer) pair counts while its count of current paid charges is
-positive.
+Every batch is merged into a table of current payments (see ``upserts``). The merge
+returns each new current version with sign +1 and each one that it replaces with sign
+-1; exact re-deliveries change nothing. Every measure is then a sum of signed deltas,
+keyed by month, day or customer. Measures that are not sums (distinct customers, latest
+date) come from signed per-key counts: a (month, customer) pair counts while its count
+of current paid charges is positive.
 
 ``vigilant.session.build_session`` selects the RocksDB state store, which keeps
 state off the JVM heap.
@@ -25,23 +23,15 @@ state off the JVM heap.
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vigilant.functions.common import MONEY_SUM, current_payments, year_month
+from vigilant.functions.common import MONEY_SUM, year_month
 from vigilant.sources.tables import SCHEMAS
-
-# The per-group helpers below run in Python workers; ship them with the task
-# rather than requiring the package to be installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+from vigilant.streaming.upserts import bucket_of, merge_payments, read_kept, upsert
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -77,38 +67,24 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All micro-batch outputs under ``root`` (empty with ``schema`` when there are none)."""
+def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
+    """Micro-batch outputs under ``root``, all or those ``before`` a batch id (empty when there are none)."""
     empty = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(empty.schema).parquet(root).select(*empty.columns)
+        found = spark.read.schema(empty.schema).parquet(root)
     except AnalysisException:
         return empty
+    if before is not None:
+        if "batch_id" not in found.columns:
+            return empty
+        found = found.where(F.col("batch_id") < before)
+    return found.select(*empty.columns)
 
 
-_VERSION_COLUMNS = ["payment_id", "customer_id", "payment_date", "amount", "payment_status",
-                    "recorded_at"]
-
-
-def payment_version_changes(stream: DataFrame) -> DataFrame:
-    """Signed changes of the current version of each payment (see module notes).
-
-    Every distinct version (payment_id, recorded_at) enters with sign +1 when it
-    arrives; a version leaves with sign -1 once a later version of the same
-    payment has arrived, found by a stream-stream self-join on payment_id and
-    retracted once. The signed sum over all batches is exactly the set of current
-    versions, whatever the arrival order. All of it runs in the JVM.
-    """
-    versions = stream.select(*_VERSION_COLUMNS).dropDuplicates(["payment_id", "recorded_at"])
-    later = versions.select(F.col("payment_id").alias("_later_id"),
-                            F.col("recorded_at").alias("_later_at"))
-    superseded = (versions.join(later, (F.col("payment_id") == F.col("_later_id"))
-                                & (F.col("recorded_at") < F.col("_later_at")), "inner")
-                  .select(*_VERSION_COLUMNS)
-                  .dropDuplicates(["payment_id", "recorded_at"]))
-    return (versions.withColumn("sign", F.lit(1))
-            .unionByName(superseded.withColumn("sign", F.lit(-1)))
-            .drop("recorded_at"))
+def write_new(df: DataFrame, root: str, batch_id: int, keys: list[str]) -> None:
+    """Write the rows whose keys no earlier batch has written."""
+    earlier = read_batches(df.sparkSession, root, df.schema, before=batch_id).select(*keys)
+    write_batch(df.join(earlier, keys, "left_anti").select(*df.columns), root, batch_id)
 
 
 def _signed(col, cond=None):
@@ -132,31 +108,23 @@ def _invalid():
 
 
 def stream_payments_ingest(stream: DataFrame, out_root: str) -> DataFrame:
-    """Quarantine invalid records and keep every valid version; returns the current table.
+    """Quarantine invalid records and keep the latest valid version; returns the current table.
 
-    Valid rows of each batch go to ``log/batch_id=N`` (exact re-deliveries within
-    a batch collapsed), invalid ones to ``quarantine/batch_id=N``. The current
-    table is the latest version per payment_id over the log, so late records of
-    any age count.
+    Valid rows of each batch are merged into ``current``, invalid ones go to
+    ``quarantine/batch_id=N``. Late records of any age count.
     """
-    log, quarantine = os.path.join(out_root, "log"), os.path.join(out_root, "quarantine")
+    quarantine = os.path.join(out_root, "quarantine")
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            write_batch(df.where(_invalid()), quarantine, batch_id)
-            write_batch(df.where(~_invalid()).dropDuplicates(["payment_id", "recorded_at"]), log,
-                        batch_id)
-        finally:
-            df.unpersist()
+        write_batch(df.where(_invalid()), quarantine, batch_id)
+        merge_payments(df.where(~_invalid()), out_root, batch_id)
 
     run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
     return read_current_payments(stream.sparkSession, out_root)
 
 
 def read_current_payments(spark: SparkSession, out_root: str) -> DataFrame:
-    log = read_batches(spark, os.path.join(out_root, "log"), SCHEMAS["payments"])
-    return current_payments(log.select(*SCHEMAS["payments"].fieldNames()))
+    return read_kept(spark, os.path.join(out_root, "current"), SCHEMAS["payments"]).drop("bucket")
 
 
 # Monthly and daily KPIs with corrections applied
@@ -164,18 +132,21 @@ def read_current_payments(spark: SparkSession, out_root: str) -> DataFrame:
 _KPI_DELTA = "key string, revenue_paid decimal(22,2), payments_total long, payments_paid long"
 
 
-def _kpi_job(stream: DataFrame, out_root: str, key) -> None:
-    changes = payment_version_changes(stream)
+def _kpi_job(stream: DataFrame, out_root: str, key, after: Callable[[DataFrame], None] | None = None) -> None:
+    """Write each batch's changes per ``key``, then call ``after`` with them."""
     deltas = os.path.join(out_root, "deltas")
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
-        agg = (df.groupBy(key.alias("key"))
+        changes = merge_payments(df, out_root, batch_id)
+        agg = (changes.groupBy(key.alias("key"))
                .agg(F.sum(_signed(F.col("amount"), _paid())).cast(MONEY_SUM).alias("revenue_paid"),
                     F.sum("sign").cast("long").alias("payments_total"),
                     F.sum(_signed(F.lit(1), _paid())).cast("long").alias("payments_paid")))
         write_batch(agg, deltas, batch_id)
+        if after is not None:
+            after(agg)
 
-    run_to_completion(changes, os.path.join(out_root, "_checkpoint"), batch_fn)
+    run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
 
 
 def _fold_kpis(spark: SparkSession, out_root: str) -> DataFrame:
@@ -183,14 +154,13 @@ def _fold_kpis(spark: SparkSession, out_root: str) -> DataFrame:
     return (d.groupBy("key")
             .agg(F.coalesce(F.sum("revenue_paid"), F.lit(0)).cast(MONEY_SUM).alias("revenue_paid"),
                  F.sum("payments_total").cast("long").alias("payments_total"),
-                 F.coalesce(F.sum("payments_paid"), F.lit(0)).cast("long").alias("payments_paid"))
-            .where(F.col("payments_total") > 0))
+                 F.coalesce(F.sum("payments_paid"), F.lit(0)).cast("long").alias("payments_paid")))
 
 
 def stream_monthly_kpis(stream: DataFrame, out_root: str) -> DataFrame:
     """Monthly paid revenue and charge counts over current payment versions."""
     _kpi_job(stream, out_root, year_month(F.col("payment_date")))
-    return _fold_kpis(stream.sparkSession, out_root).select(
+    return _fold_kpis(stream.sparkSession, out_root).where(F.col("payments_total") > 0).select(
         F.col("key").alias("year_month"), "revenue_paid", "payments_total", "payments_paid")
 
 
@@ -199,18 +169,18 @@ _DAY_DELTA = "day date, attempts long, paid_revenue decimal(22,2), failed long"
 
 def stream_daily_revenue(stream: DataFrame, out_root: str) -> DataFrame:
     """Daily charge attempts, paid revenue and failures over current payment versions."""
-    changes = payment_version_changes(stream)
     deltas = os.path.join(out_root, "deltas")
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.groupBy(F.col("payment_date").alias("day"))
+        changes = merge_payments(df, out_root, batch_id)
+        write_batch(changes.groupBy(F.col("payment_date").alias("day"))
                     .agg(F.sum("sign").cast("long").alias("attempts"),
                          F.sum(_signed(F.col("amount"), _paid())).cast(MONEY_SUM)
                          .alias("paid_revenue"),
                          F.sum(_signed(F.lit(1), _failed())).cast("long").alias("failed")),
                     deltas, batch_id)
 
-    run_to_completion(changes, os.path.join(out_root, "_checkpoint"), batch_fn)
+    run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
     d = read_batches(stream.sparkSession, deltas, _DAY_DELTA)
     return (d.groupBy("day")
             .agg(F.sum("attempts").cast("long").alias("attempts"),
@@ -219,34 +189,40 @@ def stream_daily_revenue(stream: DataFrame, out_root: str) -> DataFrame:
             .where(F.col("attempts") > 0))
 
 
+_LTV = "customer_id long, paid_amount decimal(22,2), payments long, last_payment_date date"
 _LTV_DELTA = "customer_id long, payment_date date, payments long, paid_amount decimal(22,2)"
 
 
 def stream_customer_ltv(stream: DataFrame, out_root: str) -> DataFrame:
     """Per customer: paid total, current payments and latest payment date.
 
-    Deltas are kept per (customer, payment date), so the latest date among a
-    customer's current payments stays exact when a version is replaced.
+    Each batch upserts the rows of its customers in ``customers``. Deltas are kept per
+    (customer, payment date), so the latest date among a customer's current payments
+    stays exact when a version is replaced.
     """
-    changes = payment_version_changes(stream)
-    deltas = os.path.join(out_root, "deltas")
+    spark = stream.sparkSession
+    deltas, table = os.path.join(out_root, "deltas"), os.path.join(out_root, "customers")
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.groupBy("customer_id", "payment_date")
+        changes = merge_payments(df, out_root, batch_id)
+        write_batch(changes.groupBy("customer_id", "payment_date")
                     .agg(F.sum("sign").cast("long").alias("payments"),
                          F.sum(_signed(F.col("amount"), _paid())).cast(MONEY_SUM)
                          .alias("paid_amount")),
                     deltas, batch_id)
+        touched = changes.select(F.col("customer_id").alias("_touched")).distinct()
+        per_day = (read_batches(spark, deltas, _LTV_DELTA)
+                   .join(touched, F.col("customer_id").eqNullSafe(F.col("_touched")), "left_semi")
+                   .groupBy("customer_id", "payment_date")
+                   .agg(F.sum("payments").alias("n"), F.sum("paid_amount").alias("paid")))
+        upsert(per_day.groupBy("customer_id")
+               .agg(F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_SUM).alias("paid_amount"),
+                    F.sum("n").cast("long").alias("payments"),
+                    F.max(F.when(F.col("n") > 0, F.col("payment_date"))).alias("last_payment_date")),
+               table, "customer_id", bucket_of(F.col("customer_id")))
 
-    run_to_completion(changes, os.path.join(out_root, "_checkpoint"), batch_fn)
-    d = read_batches(stream.sparkSession, deltas, _LTV_DELTA)
-    per_day = d.groupBy("customer_id", "payment_date").agg(
-        F.sum("payments").alias("n"), F.sum("paid_amount").alias("paid"))
-    return (per_day.groupBy("customer_id")
-            .agg(F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_SUM).alias("paid_amount"),
-                 F.sum("n").cast("long").alias("payments"),
-                 F.max(F.when(F.col("n") > 0, F.col("payment_date"))).alias("last_payment_date"))
-            .where(F.col("payments") > 0))
+    run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
+    return read_kept(spark, table, _LTV).drop("bucket").where(F.col("payments") > 0)
 
 
 _PAYING_DELTA = "year_month string, customer_id long, paid long"
@@ -254,16 +230,16 @@ _PAYING_DELTA = "year_month string, customer_id long, paid long"
 
 def stream_paying_customers_by_month(stream: DataFrame, out_root: str) -> DataFrame:
     """Exact distinct customers with a current paid charge per month."""
-    changes = payment_version_changes(stream)
     deltas = os.path.join(out_root, "deltas")
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.where(_paid())
+        changes = merge_payments(df, out_root, batch_id)
+        write_batch(changes.where(_paid())
                     .groupBy(year_month(F.col("payment_date")).alias("year_month"), "customer_id")
                     .agg(F.sum("sign").cast("long").alias("paid")),
                     deltas, batch_id)
 
-    run_to_completion(changes, os.path.join(out_root, "_checkpoint"), batch_fn)
+    run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
     d = read_batches(stream.sparkSession, deltas, _PAYING_DELTA)
     return (d.groupBy("year_month", "customer_id").agg(F.sum("paid").alias("paid"))
             .where(F.col("paid") > 0)
@@ -277,29 +253,16 @@ _ALERT_SCHEMA = ("payment_id long, customer_id long, payment_date date, amount d
                  "alerted_at timestamp_ntz")
 
 
-def _first_failure(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """State-store step for one payment_id: alert on its earliest failed row, once."""
-    if state.exists:
-        return
-    batch = pd.concat(list(batches), ignore_index=True)
-    first = batch.iloc[int(batch["recorded_at"].values.argmin())]
-    state.update((True,))
-    yield pd.DataFrame([(key[0], first["customer_id"], first["payment_date"], first["amount"],
-                         first["recorded_at"])],
-                       columns=["payment_id", "customer_id", "payment_date", "amount",
-                                "alerted_at"])
-
-
 def stream_failed_payment_alerts(stream: DataFrame, out_root: str) -> DataFrame:
     """Append one alert per payment the first time it arrives with status exactly 'failed'."""
     alerts = os.path.join(out_root, "alerts")
-    failed = (stream.where(_failed())
-              .select("payment_id", "customer_id", "payment_date", "amount", "recorded_at")
-              .groupBy("payment_id")
-              .applyInPandasWithState(_first_failure, _ALERT_SCHEMA, "alerted boolean", "append",
-                                      GroupStateTimeout.NoTimeout))
-    run_to_completion(failed, os.path.join(out_root, "_checkpoint"),
-                      lambda df, batch_id: write_batch(df, alerts, batch_id))
+
+    def batch_fn(df: DataFrame, batch_id: int) -> None:
+        row = F.struct("customer_id", "payment_date", "amount", F.col("recorded_at").alias("alerted_at"))
+        first = df.where(_failed()).groupBy("payment_id").agg(F.min_by(row, "recorded_at").alias("first"))
+        write_new(first.select("payment_id", "first.*"), alerts, batch_id, ["payment_id"])
+
+    run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
     return read_batches(stream.sparkSession, alerts, _ALERT_SCHEMA)
 
 
@@ -308,45 +271,48 @@ _LATE_SCHEMA = ("payment_id long, customer_id long, payment_date date, "
 
 
 def stream_late_payments(stream: DataFrame, out_root: str, late_days: int = 3) -> DataFrame:
-    """Flag records that reach the ledger ``late_days`` or more after their payment date.
+    """Flag records that reach the ledger ``late_days`` or more after their payment date, once each."""
+    flags = os.path.join(out_root, "flags")
+    lag = F.datediff(F.to_date("recorded_at"), F.col("payment_date")).cast("int")
 
-    Stateless apart from collapsing exact re-deliveries; written through the
-    exactly-once Parquet file sink.
-    """
-    lag = F.datediff(F.to_date("recorded_at"), F.col("payment_date"))
-    late = (stream.select("payment_id", "customer_id", "payment_date", "recorded_at",
-                          lag.cast("int").alias("lag_days"))
-            .where(F.col("lag_days") >= late_days)
-            .dropDuplicates(["payment_id", "recorded_at"]))
-    sink = os.path.join(out_root, "flags")
-    run_to_completion(late, os.path.join(out_root, "_checkpoint"), sink_path=sink)
-    return stream.sparkSession.read.schema(_LATE_SCHEMA).parquet(sink)
+    def batch_fn(df: DataFrame, batch_id: int) -> None:
+        late = (df.select("payment_id", "customer_id", "payment_date", "recorded_at", lag.alias("lag_days"))
+                .where(F.col("lag_days") >= late_days).dropDuplicates(["payment_id", "recorded_at"]))
+        write_new(late, flags, batch_id, ["payment_id", "recorded_at"])
+
+    run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
+    return read_batches(stream.sparkSession, flags, _LATE_SCHEMA)
 
 
 # Support tickets
 
-_TICKET_DELTA = "customer_id long, tickets long, open_tickets long, last_created_date date"
+_TICKET_COUNTS = "customer_id long, tickets long, open_tickets long, last_created_date date"
 
 
 def stream_ticket_counts(stream: DataFrame, out_root: str) -> DataFrame:
-    """Per customer: distinct tickets, those not resolved, and the latest ticket date."""
-    distinct = stream.dropDuplicates(["ticket_id"])
-    deltas = os.path.join(out_root, "deltas")
+    """Per customer: distinct tickets, those not resolved, and the latest ticket date.
+
+    Each batch is merged into ``tickets``, in the buckets of its customers, and upserts
+    the rows of these customers in ``counts``.
+    """
+    spark = stream.sparkSession
+    tickets, counts = os.path.join(out_root, "tickets"), os.path.join(out_root, "counts")
+    bucket = bucket_of(F.col("customer_id"))
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.groupBy("customer_id")
-                    .agg(F.count(F.lit(1)).cast("long").alias("tickets"),
-                         F.count_if(~F.coalesce(F.col("resolved_flag"), F.lit(False)))
-                         .cast("long").alias("open_tickets"),
-                         F.max("created_date").alias("last_created_date")),
-                    deltas, batch_id)
+        arrived = df.dropDuplicates(["ticket_id"])
+        touched = arrived.select(F.col("customer_id").alias("_touched")).distinct()
+        stored = upsert(arrived, tickets, "ticket_id", bucket)
+        changed = (stored.join(touched, F.col("customer_id").eqNullSafe(F.col("_touched")), "left_semi")
+                   .groupBy("customer_id")
+                   .agg(F.count(F.lit(1)).cast("long").alias("tickets"),
+                        F.count_if(~F.coalesce(F.col("resolved_flag"), F.lit(False)))
+                        .cast("long").alias("open_tickets"),
+                        F.max("created_date").alias("last_created_date")))
+        upsert(changed, counts, "customer_id", bucket)
 
-    run_to_completion(distinct, os.path.join(out_root, "_checkpoint"), batch_fn)
-    d = read_batches(stream.sparkSession, deltas, _TICKET_DELTA)
-    return d.groupBy("customer_id").agg(
-        F.sum("tickets").cast("long").alias("tickets"),
-        F.sum("open_tickets").cast("long").alias("open_tickets"),
-        F.max("last_created_date").alias("last_created_date"))
+    run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
+    return read_kept(spark, counts, _TICKET_COUNTS).drop("bucket")
 
 
 # Monthly KPIs finalised after a lateness allowance
@@ -390,38 +356,36 @@ def stream_monthly_kpis_watermarked(stream: DataFrame, out_root: str,
 def payments_upsert(stream: DataFrame, target_root: str) -> DataFrame:
     """Merge arriving batches of payment records into the current payments table.
 
-    Each batch is kept as ``log/batch_id=N`` (re-applying it rewrites the same
-    folder); the current table, the latest version per payment_id, is then
-    rewritten to ``current``. The result depends neither on how rows are split
-    into batches nor on their order, and a restart resumes from the last
-    committed batch.
+    After every batch, ``current`` holds the latest version per payment_id of all records so
+    far. The result depends neither on how rows are split into batches nor on their order.
     """
-    log = os.path.join(target_root, "log")
     run_to_completion(stream, os.path.join(target_root, "_checkpoint"),
-                      lambda df, batch_id: write_batch(
-                          df.dropDuplicates(["payment_id", "recorded_at"]), log, batch_id))
-    spark = stream.sparkSession
-    current = os.path.join(target_root, "current")
-    read_current_payments(spark, target_root).write.mode("overwrite").parquet(current)
-    return spark.read.schema(SCHEMAS["payments"]).parquet(current)
+                      lambda df, batch_id: merge_payments(df, target_root, batch_id))
+    return read_current_payments(stream.sparkSession, target_root)
+
+
+_KPIS = ("year_month string, revenue_paid decimal(22,2), payments_total long, payments_paid long, "
+         "churned_customers long")
 
 
 def monthly_kpi_refresh(stream: DataFrame, subscriptions: DataFrame, out_root: str) -> DataFrame:
     """Keep the monthly payment KPI table current as payment records arrive.
 
-    Signed version changes per month are committed per batch (a superseded
-    version stops counting, a replayed batch replaces its own deltas); the KPI
-    table, with cancellations per month attached, is rewritten from them.
+    Each batch upserts the rows of the months that it changes in ``kpis``, with the
+    cancellations per month attached.
     """
-    _kpi_job(stream, out_root, year_month(F.col("payment_date")))
-    spark = stream.sparkSession
+    spark, table = stream.sparkSession, os.path.join(out_root, "kpis")
     churn = (subscriptions.where(F.col("cancellation_date").isNotNull())
-             .groupBy(year_month(F.col("cancellation_date")).alias("key"))
+             .groupBy(year_month(F.col("cancellation_date")).alias("year_month"))
              .agg(F.count(F.lit(1)).alias("churned_customers")))
-    kpis = (_fold_kpis(spark, out_root).join(churn, "key", "left")
-            .select(F.col("key").alias("year_month"), "revenue_paid", "payments_total",
-                    "payments_paid", F.coalesce("churned_customers", F.lit(0)).cast("long")
-                    .alias("churned_customers")))
-    path = os.path.join(out_root, "kpis")
-    kpis.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+
+    def refresh(changed: DataFrame) -> None:
+        months = changed.select(F.col("key").alias("_touched"))
+        kpis = (_fold_kpis(spark, out_root).join(months, F.col("key").eqNullSafe(F.col("_touched")), "left_semi")
+                .withColumnRenamed("key", "year_month").join(churn, "year_month", "left")
+                .select("year_month", "revenue_paid", "payments_total", "payments_paid",
+                        F.coalesce("churned_customers", F.lit(0)).cast("long").alias("churned_customers")))
+        upsert(kpis, table, "year_month", F.lit(0).cast("long"))  # one row per month fits one bucket
+
+    _kpi_job(stream, out_root, year_month(F.col("payment_date")), refresh)
+    return read_kept(spark, table, _KPIS).drop("bucket").where(F.col("payments_total") > 0)
