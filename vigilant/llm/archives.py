@@ -113,7 +113,7 @@ def directory(file, size: int) -> dict[str, tuple[int, int]]:
     tail_at = max(0, size - (1 << 16) - 22 - 20)
     tail = file.read_at(size - tail_at, tail_at)
     end = tail.rfind(b"PK\5\6")
-    while end >= 0 and end + 22 + struct.unpack_from("<H", tail, end + 20)[0] != len(tail):
+    while end >= 0 and end + 22 + int.from_bytes(tail[end + 20:end + 22], "little") != len(tail):
         end = tail.rfind(b"PK\5\6", 0, end)
     if end < 0:
         raise ValueError("not a ZIP file, or cut off")

@@ -77,18 +77,12 @@ def discounted(c: Column, ratios: dict[int, float]) -> Column:
     return c * F.when(c <= RELIABLE, F.get(table, c.cast("int"))).otherwise(F.lit(1.0))
 
 
-def score(docs: DataFrame, learn: Column) -> DataFrame:
-    """Log10 probabilities of all texts under a model of those for which ``learn`` holds.
+def pair_model(counts: DataFrame) -> tuple[DataFrame, int]:
+    """Log10 probabilities of the word pairs (previous, word) with their counts c, and the sum of counts.
 
-    ``docs`` has doc_id and text; ``learn`` is an expression over doc_id. Returns doc_id, n_tokens (words
-    and one end), n_known, train_tokens, base_score (single words with one count
-    added to each) and score. A null text is empty. Repeated rows count and are
-    scored separately; a null doc_id is never learned from. An empty table gives no rows.
+    Pairs with c = 0 are asked for but weren't learned. Over all known words and one
+    unknown word, the probabilities after any word add up to 1.
     """
-    pairs = stored(word_pairs(docs), "word-pairs")
-    learned = F.when(F.coalesce(learn, F.lit(False)), F.col("n")).otherwise(F.lit(0))
-    counts = stored(pairs.groupBy("previous", "word").agg(F.sum(learned).alias("c")), "pair-counts")
-
     words = counts.groupBy("word").agg(F.sum("c").alias("c"))
     total, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     ratios = good_turing(words)
@@ -103,14 +97,31 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     contexts = known_pairs.where("c > 0").groupBy("previous").agg(
         F.sum("c").alias("context"), F.sum(discounted(F.col("c"), ratios)).alias("kept"),
         F.sum("p_word").alias("seen"))
-    weight = (1 - F.col("kept") / F.col("context")) / F.greatest(1 - F.col("seen"), F.lit(1e-12))
-    contexts = contexts.select("previous", "context", weight.alias("backoff"))
-    p = (F.when(F.col("c") > 0, discounted(F.col("c"), ratios) / F.col("context"))
+    # After a word whose pairs all keep their counts, other words get a little all the same.
+    freed = F.greatest(1 - F.col("kept") / F.col("context"), 0.5 / (F.col("context") + 1))
+    contexts = contexts.select("previous", "context", "kept", freed.alias("freed"),
+                               (F.col("freed") / (1 - F.col("seen"))).alias("backoff"))
+    p = (F.when(F.col("c") > 0, discounted(F.col("c"), ratios) / F.col("kept") * (1 - F.col("freed")))
          .otherwise(F.coalesce("backoff", F.lit(1.0)) * F.col("p_word")))
     base = F.log10((F.col("word_count") + 1) / F.lit(float(total + kinds + 1)))
-    model = known_pairs.join(contexts, "previous", "left").select(
-        "previous", "word", F.log10(p).alias("log_p"), base.alias("log_base"), (F.col("word_count") > 0).alias("known"))
+    return known_pairs.join(contexts, "previous", "left").select(
+        "previous", "word", F.log10(p).alias("log_p"), base.alias("log_base"),
+        (F.col("word_count") > 0).alias("known")), total
+
+
+def score(docs: DataFrame, learn: Column) -> DataFrame:
+    """Log10 probabilities of all texts under a model of those for which ``learn`` holds.
+
+    ``docs`` has doc_id and text; ``learn`` is an expression over doc_id. Returns doc_id, n_tokens (words
+    and one end), n_known, train_tokens, base_score (single words with one count
+    added to each) and score. A null text is empty. Repeated rows count and are
+    scored separately; a null doc_id is never learned from. An empty table gives no rows.
+    """
+    pairs = stored(word_pairs(docs), "word-pairs")
+    learned = F.when(F.coalesce(learn, F.lit(False)), F.col("n")).otherwise(F.lit(0))
+    counts = stored(pairs.groupBy("previous", "word").agg(F.sum(learned).alias("c")), "pair-counts")
 
+    model, total = pair_model(counts)
     return (pairs.join(model, ["previous", "word"]).groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.sum("n").alias("n_tokens"),
         F.sum(F.when(F.col("known"), F.col("n")).otherwise(F.lit(0))).alias("n_known"),
