@@ -29,16 +29,16 @@ AT_DOCUMENT, AT_SENTENCE, IN_SENTENCE = 0, 4, 24
 LONGEST_SENTENCE = 128
 #: Tokens for which windows are chosen at once; what the last window holds moves on to the next block.
 BLOCK = 1 << 20
-#: Words whose ids a task remembers.
-MEMORY = 1_000_000
+#: Words whose ids a task remembers, and texts that are split into words at once.
+MEMORY, TEXTS = 500_000, 64
 
 
 class WordEncoder:
     """Token ids of white-space separated words, remembered for the next time.
 
     The tokenizer must not look across white space. Ids are little-endian unsigned
-    32-bit numbers. Lower-case ASCII words, with or without punctuation behind them,
-    go straight to the vocabulary; all others through the whole tokenizer.
+    32-bit numbers. It must ignore case. Words of ASCII letters, with or without
+    punctuation behind them, go straight to the vocabulary; all others through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -53,7 +53,7 @@ class WordEncoder:
         """Remember the ids of ``words``."""
         other = []
         for word in words:
-            if parts := re.fullmatch(rb"([a-z]+)([.,!?|]*)", word):
+            if parts := re.fullmatch(rb"([a-z]+)([.,!?|]*)", word.lower()):
                 self.known[word] = b"".join(
                     token.id.to_bytes(4, "little")
                     for part in parts.groups() if part for token in self.model.tokenize(part.decode()))
@@ -187,10 +187,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
 
         for batch in batches:
             doc_ids = batch["doc_id"].astype("Int64")
-            for doc_id, ids in zip(doc_ids, encoder.encode(batch["text"]), strict=True):
-                packer.add(None if doc_id is pd.NA else int(doc_id), np.frombuffer(ids + end, "<u4"))
-                if packer.size >= BLOCK:
-                    yield frame(last=False)
+            for i in range(0, len(batch), TEXTS):
+                codes = encoder.encode(batch["text"][i:i + TEXTS])
+                for doc_id, ids in zip(doc_ids[i:i + TEXTS], codes, strict=True):
+                    packer.add(None if doc_id is pd.NA else int(doc_id), np.frombuffer(ids + end, "<u4"))
+                    if packer.size >= BLOCK:
+                        yield frame(last=False)
         yield frame(last=True)
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
