@@ -100,10 +100,10 @@ def test_views_are_registered_for_sql(spark, scratch):
 def test_ingest_rerun_gives_same_tables(spark, data_dir, scratch):
     src = os.path.join(data_dir, "odd")
     first = jobs.ingest_raw_tables(spark, src, scratch).collect()
-    clean = sorted(spark.read.parquet(os.path.join(scratch, "clean", "payments")).collect())
+    clean = sorted(spark.read.parquet(os.path.join(scratch, "clean", "payments.parquet")).collect())
     again = jobs.ingest_raw_tables(spark, src, scratch).collect()
     assert sorted(first) == sorted(again)
-    assert clean == sorted(spark.read.parquet(os.path.join(scratch, "clean", "payments")).collect())
+    assert clean == sorted(spark.read.parquet(os.path.join(scratch, "clean", "payments.parquet")).collect())
     q = spark.read.parquet(os.path.join(scratch, "quarantine", "payments"))
     assert "reason" in q.columns
 
