@@ -30,7 +30,10 @@ def test_cheapest_windows_match_all_choices():
 def test_encoder_agrees_with_the_tokenizer():
     plain = Tokenizer.from_file(tokenizer_file())
     encoder = packing.WordEncoder(plain.to_str())
-    texts = ["", "Hello, world!!  it's 2024 é", "a<|endoftext|>b \x1c x|y| 'twas don't", "ÀÉ ΑΣ ﬁ ½ 漢字 é 😀.\n\tEnd?!"]
+    # Made-up words: several alphabets, runs of punctuation, control strings and odd white space.
+    texts = ["", "ÀÉÎ éa. e\u0301a ÿ Ÿ œuvre ß ẞ ÷ × µm ªº Ünï,ç ñ??? İİ Ωσς 1a a1 x$$$ A\\b ~~ ``q`` _ |> dog|>",
+             "<|endoftext|> <|ENDOFTEXT|> end'. '' ''s S's! x\u00a0y\x85", "a" * 5000 + "." * 300,
+             "Hello, world!!  it's 2024 é", "a<|endoftext|>b \x1c x|y| 'twas don't", "ÀÉ ΑΣ ﬁ ½ 漢字 é 😀.\n\tEnd?!"]
     for text, ids in zip(texts * 2, encoder.encode(texts * 2), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 

@@ -9,7 +9,9 @@ the cheapest predecessor is the minimum of a sliding range, kept in a monotone q
 
 from __future__ import annotations
 
+import os
 import re
+import string
 from collections import deque
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -20,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -31,43 +34,61 @@ LONGEST_SENTENCE = 128
 BLOCK = 1 << 20
 #: Words whose ids a task remembers, and texts that are split into words at once.
 MEMORY, TEXTS = 500_000, 64
+#: ASCII punctuation but the apostrophe, which also joins letters.
+PUNCTUATION = string.punctuation.replace("'", "")
+#: Words of Latin-1 letters, which composing Unicode normal forms leave as they are.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: How a byte-level vocabulary spells these letters.
+BYTE_LEVEL = {c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(c))[0][0]
+              for c in range(0xC0, 0x100)}
 
 
 class WordEncoder:
     """Token ids of white-space separated words, remembered for the next time.
 
-    The tokenizer must not look across white space. Ids are little-endian unsigned
-    32-bit numbers. It must ignore case. Words of ASCII letters, with or without
-    punctuation behind them, go straight to the vocabulary; all others through the whole tokenizer.
+    The tokenizer must ignore case and not look across white space. Ids are
+    little-endian unsigned 32-bit numbers. Latin letters, with or without punctuation behind
+    them, go straight to the byte-level vocabulary; all other words through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        size = self.tokenizer.get_vocab_size()
+        self.codes = [i.to_bytes(4, "little") for i in range(size)]
         ends = [i for token, i in self.tokenizer.get_vocab().items() if re.fullmatch(r"[.!?]+</w>", token)]
-        self.sentence_end = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.sentence_end = np.zeros(size + 1, bool)
         self.sentence_end[ends] = True
 
     def encode_new(self, words: set[bytes]) -> None:
         """Remember the ids of ``words``."""
+        known, parts, codes, tokenize = self.known, self.parts, self.codes, self.tokenizer.model.tokenize
+
+        def part(text: str) -> bytes:
+            if text not in parts:
+                spelled = text if text.isascii() else text.translate(BYTE_LEVEL)
+                parts[text] = b"".join([codes[token.id] for token in tokenize(spelled)])
+            return parts[text]
+
         other = []
         for word in words:
-            if parts := re.fullmatch(rb"([a-z]+)([.,!?|]*)", word.lower()):
-                self.known[word] = b"".join(
-                    token.id.to_bytes(4, "little")
-                    for part in parts.groups() if part for token in self.model.tokenize(part.decode()))
+            text = word.decode()
+            letters = text.rstrip(PUNCTUATION)
+            if LATIN.fullmatch(letters):
+                known[word] = part(letters.lower()) + part(text[len(letters):])
             else:
                 other.append(word)
-        codes = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(other, codes, strict=True))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        known.update((w, b"".join([codes[i] for i in c.ids])) for w, c in zip(other, found, strict=True))
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text."""
         if len(self.known) > MEMORY:
             self.known.clear()
+            self.parts = {"": b""}
         split = [text.encode().split() for text in texts]
-        self.encode_new({word for words in split for word in words if word not in self.known})
+        self.encode_new(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -178,6 +199,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048, end
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder = WordEncoder(definition.value)
         packer = Packer(encoder.sentence_end, length, TaskContext.get().partitionId() << 33)
 
