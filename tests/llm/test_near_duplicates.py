@@ -68,6 +68,14 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
     assert nd.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_two_texts_links_by_both(spark):
+    one, other = ([f"{c}{i}" for i in range(60)] for c in "ab")
+    rows = [(5, one), (5, other), (6, [*other, "end"]), (7, [*one, "end"]), (8, one[:30] + other[:30])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in nd.near_duplicates(docs).collect()) == [
+        (5, 5), (5, 5), (6, 5), (7, 5), (8, 8)]
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 200), (7, 3), (3, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -54,6 +54,11 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(total ^ (total >> np.uint64(29)))
 
 
+def set_key(shingles: np.ndarray) -> int:
+    """Hash of a whole set, which names its class."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
+
+
 def prefix_length(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     """How many of a set's first shingles hold one that any linked set shares."""
     return n - -(-percent * n // 100) + 1
@@ -67,8 +72,7 @@ def _classes(docs: DataFrame, size: int) -> DataFrame:
             for text in frame["text"]:
                 shingles = shingle_set(text, size)
                 quarters = np.bincount((shingles >> np.uint64(62)).astype(int), minlength=QUARTERS)
-                rows.append((len(shingles), np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64),
-                             quarters.tolist()))
+                rows.append((len(shingles), set_key(shingles), quarters.tolist()))
             out = pd.DataFrame(rows, columns=["n_shingles", "class", "quarters"])
             out.insert(0, "doc_id", frame["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
             yield out
@@ -77,20 +81,27 @@ def _classes(docs: DataFrame, size: int) -> DataFrame:
         batches, "doc_id long, n_shingles long, class long, quarters array<int>")
 
 
-def _postings(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(shingle, class) for the first quarters of each set that hold its prefix."""
+def _postings(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Distinct (shingle, class) for the first quarters of each set that hold its prefix."""
     def batches(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done = set()  # copies within a task are sent on once
         for frame in frames:
-            kept = []
+            kept, classes = [], []
             for text in frame["text"]:
                 shingles = shingle_set(text, size)
+                if not len(shingles) or (key := set_key(shingles)) in done:
+                    continue
+                done.add(key)
                 last = shingles[prefix_length(len(shingles), percent) - 1] >> np.uint64(62)
                 kept.append(shingles[:np.searchsorted(shingles >> np.uint64(62), last, side="right")])
+                classes.append(key)
             if kept:
                 yield pd.DataFrame({"shingle": np.concatenate(kept).view(np.int64),
-                                    "class": np.repeat(frame["class"].to_numpy(), list(map(len, kept)))})
+                                    "class": np.repeat(np.array(classes, np.int64), list(map(len, kept)))})
 
-    return texts.select("class", "text").mapInPandas(batches, "shingle long, class long")
+    # Dealt out by shingle, which also serves the counts by shingle that follow.
+    return (docs.where("doc_id IS NOT NULL").select("text").mapInPandas(batches, "shingle long, class long")
+            .repartition("shingle").distinct())
 
 
 def _clusters(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -183,9 +194,10 @@ def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
                      "class", "text"))
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop_duplicates("class")
-        sets = [shingle_set(text, size) for text in tile["text"]]
-        return pd.DataFrame(link_tile(tile["class"].tolist(), sets, percent), columns=["a", "b"], dtype="int64")
+        # Where a doc_id has several texts, only the one that is of the class counts.
+        sets = {key: shingles for key, text in zip(tile["class"], tile["text"], strict=True)
+                if set_key(shingles := shingle_set(text, size)) == key}
+        return pd.DataFrame(link_tile(list(sets), list(sets.values()), percent), columns=["a", "b"], dtype="int64")
 
     return tiles.groupBy("cluster", "low", "high").applyInPandas(compare, "a long, b long")
 
@@ -202,10 +214,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = (classes.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("class")
             .agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n"),
                  F.first("quarters").alias("quarters")))
-    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(
-        sets.select(F.col("first_doc").alias("doc_id"), "class", "n"), "doc_id")
-    clusters = _clusters(_postings(texts, size, percent), sets.select("class", "n", "quarters"), percent)
-    # Only texts with possible partners are read again.
+    clusters = _clusters(_postings(docs, size, percent), sets.select("class", "n", "quarters"), percent)
+    # Only texts with possible partners are compared.
     needed = clusters.select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(sets, "class").select(
         F.col("first_doc").alias("doc_id"), "class", "n", "cluster")
     members = docs.where("text IS NOT NULL").select("doc_id", "text").join(needed, "doc_id")
