@@ -34,6 +34,13 @@ def brute_force(rows, size, percent):
     return {i: (len(s), best[i]) for i, s in sets.items()}
 
 
+def count_links(rows, size, percent):
+    """Number of other documents that each one links with, from all pairs."""
+    sets = {i: shingles(text, size) for i, text in rows}
+    return {i: sum(i != j and bool(a) and 100 * len(a & b) >= percent * len(a | b) for j, b in sets.items())
+            for i, a in sets.items()}
+
+
 def made_up_texts(rng):
     rows = []
     for n in (3, 12, 40, 40, 90, 200):
@@ -59,6 +66,23 @@ def test_components_match_all_pairs(spark, monkeypatch, size, percent, block):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, first) in expected.items() if i == first}
 
 
+@pytest.mark.parametrize("block", [256, 7])
+def test_all_links_are_counted(spark, monkeypatch, block):
+    monkeypatch.setattr(nd, "BLOCK_CLASSES", block)
+    rows = made_up_texts(random.Random(6))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = count_links(rows, 5, 80)
+    assert max(expected.values()) > 10
+    assert {r.doc_id: r.n_links for r in nd.near_duplicates(docs).collect()} == expected
+
+
+def test_texts_without_id_link_like_others(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(None, words), (None, words), (None, [*words, "end"]), (3, ["start", *words])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    assert {(r.component_id, r.n_links) for r in nd.near_duplicates(docs).collect()} == {(3, 3)}
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (None, "a b c d e"), (None, None)],
                                  "doc_id long, text string")

@@ -8,10 +8,11 @@ of at least ``percent``. All such links are found, without comparing all documen
    the first few of both (the more alike they must be, the fewer), so only these are
    joined. What they have in common there splits the classes into small clusters.
 3. Each cluster is compared in tiles of two blocks of classes of like size. Hashed
-   bitmaps bound each overlap from above; pairs that may reach the threshold and aren't
-   connected yet are settled by intersecting the sorted shingle arrays.
+   bitmaps bound each overlap from above; all pairs that may reach the threshold are
+   settled by counting what they have in common. Each pair meets in one tile only, and
+   a tile returns sums by class, so large groups are never written out as pairs.
 
-Shingles and sets are told apart by 64-bit hashes.
+Shingles, sets and rows are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilant.llm.graph import connected_components
@@ -64,8 +65,13 @@ def prefix_length(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return n - -(-percent * n // 100) + 1
 
 
+def row_key() -> Column:
+    """Hash of a document's id and text, which finds its text again."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+
+
 def _classes(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, class (hash of the set) and the number of shingles in each quarter."""
+    """doc_id, row_key, n_shingles, class (hash of the set) and the number of shingles in each quarter."""
     def batches(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
@@ -75,10 +81,11 @@ def _classes(docs: DataFrame, size: int) -> DataFrame:
                 rows.append((len(shingles), set_key(shingles), quarters.tolist()))
             out = pd.DataFrame(rows, columns=["n_shingles", "class", "quarters"])
             out.insert(0, "doc_id", frame["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
+            out.insert(1, "row_key", frame["row_key"].to_numpy())
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(
-        batches, "doc_id long, n_shingles long, class long, quarters array<int>")
+    return docs.select("doc_id", "text", row_key().alias("row_key")).mapInPandas(
+        batches, "doc_id long, row_key long, n_shingles long, class long, quarters array<int>")
 
 
 def _postings(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -100,7 +107,7 @@ def _postings(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                     "class": np.repeat(np.array(classes, np.int64), list(map(len, kept)))})
 
     # Dealt out by shingle, which also serves the counts by shingle that follow.
-    return (docs.where("doc_id IS NOT NULL").select("text").mapInPandas(batches, "shingle long, class long")
+    return (docs.select("text").mapInPandas(batches, "shingle long, class long")
             .repartition("shingle").distinct())
 
 
@@ -141,34 +148,50 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(out, axis=1).view(np.uint64)
 
 
-def link_tile(classes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all classes of a tile which its links connect."""
+def link_tile(sets: list[np.ndarray], copies: np.ndarray, split: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of a tile, how many documents it links with and the first set that links connect it to.
+
+    The first ``split`` sets are compared with all others from there on, or with each other
+    if there are no others. ``copies`` has the number of documents of each set.
+    """
     sizes, bitmaps, parent = np.array(list(map(len, sets))), _bitmaps(sets), list(range(len(sets)))
+    shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
+    places = np.split(places, np.cumsum(sizes)[:-1])
+    common = np.zeros(len(shingles), np.int64)
 
     def root(i: int) -> int:
         while parent[i] != i:
             parent[i] = i = parent[parent[i]]
         return i
 
-    links = []
-    for i in range(len(sets) - 1):
-        own, rest = bitmaps[i], slice(i + 1, None)
+    links = np.zeros(len(sets), np.int64)
+    for i in range(split):
+        start = split if split < len(sets) else i + 1
+        own, rest = bitmaps[i], slice(start, None)
         # Each bit that only one set has stands for at least one shingle that the other lacks.
         bound = np.minimum(sizes[i] - np.bitwise_count(own & ~bitmaps[rest]).sum(axis=1, dtype=np.int64),
                            sizes[rest] - np.bitwise_count(bitmaps[rest] & ~own).sum(axis=1, dtype=np.int64))
-        able = np.flatnonzero(bound * (100 + percent) >= percent * (sizes[i] + sizes[rest]))
-        for j in (able[np.argsort(-bound[able], kind="stable")] + i + 1).tolist():
-            if (a := root(i)) == (b := root(j)):
-                continue
-            overlap = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if overlap * (100 + percent) >= percent * int(sizes[i] + sizes[j]):
-                parent[b] = a
-                links.append((classes[i], classes[j]))
-    return links
+        able = np.flatnonzero(bound * (100 + percent) >= percent * (sizes[i] + sizes[rest])) + start
+        if not len(able):
+            continue
+        common[places[i]] = 1
+        overlap = np.add.reduceat(common[np.concatenate([places[j] for j in able])],
+                                  np.cumsum(sizes[able]) - sizes[able])
+        common[places[i]] = 0
+        linked = able[overlap * (100 + percent) >= percent * (sizes[i] + sizes[able])]
+        links[i] += copies[linked].sum()
+        links[linked] += copies[i]
+        for j in linked.tolist():
+            a, b = sorted((root(i), root(j)))
+            parent[b] = a
+    return links, np.array(list(map(root, range(len(sets)))))
 
 
 def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within clusters; ``members`` has cluster, class, n and text."""
+    """(a, b, n_links): a class, one that links connect it to, and with how many documents of other classes it links.
+
+    A class has a row for each tile in which it has links. ``members`` has cluster, class, n, copies and text.
+    """
     band = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent)) + F.lit(1e-9)).cast("int")
     banded = members.withColumn("band", band)
     # Bands that are too large for one block are dealt out to several.
@@ -191,44 +214,58 @@ def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
              .withColumn("own", own)
              .withColumn("other", F.explode(F.concat(ids(-1, "below"), ids(0, "same"), ids(1, "above"))))
              .select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "class", "text"))
+                     (F.col("own") <= F.col("other")).alias("in_low"), "class", "copies", "text"))
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        # Where a doc_id has several texts, only the one that is of the class counts.
-        sets = {key: shingles for key, text in zip(tile["class"], tile["text"], strict=True)
-                if set_key(shingles := shingle_set(text, size)) == key}
-        return pd.DataFrame(link_tile(list(sets), list(sets.values()), percent), columns=["a", "b"], dtype="int64")
+        # Pairs inside a block are left to the tile that has this block alone.
+        tile = tile.sort_values("in_low", ascending=False, kind="stable")
+        classes = tile["class"].to_numpy()
+        links, first = link_tile([shingle_set(text, size) for text in tile["text"]], tile["copies"].to_numpy(),
+                                 int(tile["in_low"].sum()), percent)
+        return pd.DataFrame({"a": classes, "b": classes[first], "n_links": links})[links > 0]
 
-    return tiles.groupBy("cluster", "low", "high").applyInPandas(compare, "a long, b long")
+    return tiles.groupBy("cluster", "low", "high").applyInPandas(compare, "a long, b long, n_links long")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+def _groups(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """(class, first, n_links) for the classes with words.
 
-    ``docs`` has doc_id and text; other columns are ignored. Documents without words
-    (null, empty or only white space) link with nothing, each is its own component.
-    Repeated rows link like any equal texts and stay. Rows with a null doc_id get a component_id
-    from the others of their component, or null. An empty table gives no rows.
+    ``first`` is the document with the smallest doc_id that links lead to, nulls last.
     """
-    classes = stored(_classes(docs, size), "shingle-classes")
-    sets = (classes.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("class")
-            .agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n"),
+    sets = (classes.where("n_shingles > 0").groupBy("class")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"),
+                 F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n"),
                  F.first("quarters").alias("quarters")))
     clusters = _clusters(_postings(docs, size, percent), sets.select("class", "n", "quarters"), percent)
     # Only texts with possible partners are compared.
     needed = clusters.select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(sets, "class").select(
-        F.col("first_doc").alias("doc_id"), "class", "n", "cluster")
-    members = docs.where("text IS NOT NULL").select("doc_id", "text").join(needed, "doc_id")
-    components = connected_components(_links(members, size, percent))
-    linked = sets.select("class", "first_doc").join(
-        components.select(F.col("node").alias("class"), "component"), "class", "left")
-    smallest = linked.groupBy(F.coalesce("component", "class").alias("group")).agg(
-        F.min("first_doc").alias("component_id"))
-    named = linked.withColumn("group", F.coalesce("component", "class")).join(smallest, "group").select(
-        "class", "component_id")
-    return classes.join(named, "class", "left").select(
+        F.col("first.row_key").alias("row_key"), "class", "n", "copies", "cluster")
+    members = (docs.where("text IS NOT NULL").select(row_key().alias("row_key"), "text").join(needed, "row_key")
+               .dropDuplicates(["row_key"]))
+    links = stored(_links(members, size, percent), "links")
+    components = connected_components(links).select(F.col("node").alias("class"), "component")
+    others = links.groupBy(F.col("a").alias("class")).agg(F.sum("n_links").alias("others"))
+    linked = (sets.select("class", "first", "copies").join(components, "class", "left").join(others, "class", "left")
+              .select("class", "first", F.coalesce("component", "class").alias("group"),
+                      (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")))
+    smallest = linked.groupBy("group").agg(F.min("first").alias("first"))
+    return linked.drop("first").join(smallest, "group").select("class", "first", "n_links")
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles, component_id, the smallest doc_id reachable by links, and n_links.
+
+    ``n_links`` is the number of other documents that a document links with, copies included.
+    ``docs`` has doc_id and text; other columns are ignored. Documents without words
+    (null, empty or only white space) link with nothing, each is its own component.
+    Repeated rows link like any equal texts and stay. Rows with a null doc_id link like others and
+    get a component_id from the others of their component, or null. An empty table gives no rows.
+    """
+    classes = stored(_classes(docs, size), "shingle-classes")
+    return classes.join(_groups(docs, classes, size, percent), "class", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
