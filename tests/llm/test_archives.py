@@ -1,7 +1,10 @@
 import base64
 import hashlib
+import json
 import zipfile
 
+import pytest
+
 from vigilant.llm import archives
 
 SCHEMA = "page_id long, url string, html string, size int"
@@ -41,6 +44,33 @@ def test_null_page_id_and_empty_table(spark, scratch):
     assert read(spark, pages.limit(0), scratch + "/b").count() == 0
 
 
+def test_records_of_all_indexes_are_read(spark, scratch):
+    # Made-up records, the second of which both indexes list.
+    records = [archives.encode_record(f"urn:page:{i}", "http://a", b"x", archives.payload_digest(b"x"), None)
+               for i in range(3)]
+    lines = [f'"http://a" 1 {json.dumps({"offset": sum(map(len, records[:i])), "length": len(r), "filename": archives.WARC})}\n'
+             for i, r in enumerate(records)]
+    with zipfile.ZipFile(f"{scratch}/a.wacz", "w") as z:
+        z.writestr(archives.WARC, b"".join(records))
+        z.writestr("indexes/first.cdxj", "".join(lines[:2]))
+        z.writestr("indexes/second.cdxj", "".join(lines[1:]))
+    rows = archives.page_records(archives.read_archives(spark, scratch)).collect()
+    assert sorted(r.page_id for r in rows) == [0, 1, 2]
+
+
+def test_unreadable_indexes_raise(scratch):
+    with pytest.raises(ValueError, match=r"more\.cdx\.gz"):
+        archives.index_members({archives.INDEX: (0, 1), "indexes/more.cdx.gz": (1, 1)})
+    with pytest.raises(ValueError, match="without an index"):
+        archives.index_members({archives.WARC: (0, 1)})
+    path = f"{scratch}/c.zip"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr(archives.INDEX, "x" * 100, zipfile.ZIP_DEFLATED)
+    data = open(path, "rb").read()
+    with pytest.raises(ValueError, match="compressed"):
+        archives.directory(Bytes(data), len(data))
+
+
 class Bytes:
     def __init__(self, data):
         self.data = data

@@ -26,7 +26,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WARC, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+WARC, INDEXES = "archive/data.warc.gz", "indexes/"
+INDEX = f"{INDEXES}index.cdxj"
 #: A package is closed when it has this many bytes or records, which bounds the index kept in memory.
 PACKAGE_BYTES, PACKAGE_RECORDS = 1 << 30, 1_000_000
 #: Neighbouring records are read together up to this many bytes.
@@ -139,10 +140,20 @@ def directory(file, size: int) -> dict[str, tuple[int, int]]:
         if method == 0:
             local = struct.unpack_from("<HH", file.read_at(30, header), 26)
             members[name] = (header + 30 + sum(local), packed)
+        elif name.startswith(INDEXES):
+            raise ValueError(f"index {name} is compressed in its package")
         at += 46 + n_name + n_extra + n_comment
     return members
 
 
+def index_members(members: dict[str, tuple[int, int]]) -> list[str]:
+    """Names of a package's indexes; one of an unknown format raises, as its records would be missed."""
+    names = [name for name in members if name.startswith(INDEXES) and not name.endswith("/")]
+    if not names or (unknown := [name for name in names if not name.endswith(".cdxj")]):
+        raise ValueError(f"can't read index {', '.join(unknown)}" if names else "package without an index")
+    return names
+
+
 # --- Spark ---------------------------------------------------------------------------
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> int:
@@ -191,7 +202,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the packages in a folder, with the columns of ``RECORDS``.
 
     ``payload`` is null for revisits; ``payload_bytes`` and ``payload_digest`` are those
-    of the full payload for both kinds.
+    of the full payload for both kinds. A package may have several indexes; a record that
+    more than one of them lists is read once.
     """
     packages = (spark.read.format("binaryFile").option("pathGlobFilter", "*.wacz").load(folder)
                 .select("path", "length"))
@@ -202,11 +214,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 files, name = _open(path)
                 with files.open_input_file(name) as file:
                     members = directory(file, size)
-                    start, length = members[INDEX]
                     lines = [json.loads(line[line.rindex("{"):])
+                             for start, length in map(members.get, index_members(members))
                              for line in file.read_at(length, start).decode().splitlines()]
                 yield pd.DataFrame({"path": path, "start": [members[x["filename"]][0] + x["offset"] for x in lines],
-                                    "size": [x["length"] for x in lines]})
+                                    "size": [x["length"] for x in lines]}).drop_duplicates()
 
     def records(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [field.split()[0] for field in RECORDS.split(", ")]
