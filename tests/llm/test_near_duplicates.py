@@ -88,7 +88,7 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
                                  "doc_id long, text string")
     rows = nd.near_duplicates(docs).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (0, 1), (1, 1), (1, 1), (2, 1)]
-    assert nd.keep_one_of_each(docs).count() == 3
+    assert sorted(map(tuple, nd.keep_one_of_each(docs).collect()), key=str) == [(1, "a b c d e"), (None, None)]
     assert nd.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -100,6 +100,14 @@ def test_an_id_with_two_texts_links_by_both(spark):
         (5, 5), (5, 5), (6, 5), (7, 5), (8, 8)]
 
 
+def test_texts_are_kept_by_content_and_not_by_id(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(20)) for c in "abc")
+    rows = [(5, one), (5, other), (6, one), (None, one), (None, third), (None, third), (None, " "), (None, "")]
+    kept = nd.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(5, one), (5, other), (None, third), (None, " "), (None, "")], key=str)
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 200), (7, 3), (3, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

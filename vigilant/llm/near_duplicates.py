@@ -269,10 +269,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest doc_id stays.
+    """The documents without near copies: of each group, the one with the smallest doc_id stays, nulls last.
 
-    Of repeated rows with this doc_id, one stays. Documents with a null doc_id stay too.
+    Different texts that share a doc_id are different documents. Of repeated rows one
+    stays. Documents without words all stay.
     """
-    first = near_duplicates(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").select(docs.columns)
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    classes = stored(_classes(docs, size), "shingle-classes")
+    first = _groups(docs, classes, size, percent).select(F.col("first.row_key").alias("_row_key")).distinct()
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    named = (docs.where(has_words).withColumn("_row_key", row_key()).join(first, "_row_key", "left_semi")
+             .dropDuplicates(["_row_key"]).select(docs.columns))
+    return named.unionByName(docs.where(~has_words))
