@@ -42,9 +42,17 @@ def test_whole_and_partial_repetitions(spark):
     assert sorted(rows) == sorted(mixing.mix(table.repartition(5), weights=(3, 1)).collect())
     written = mixing.repeat_documents(mixed)
     assert written.columns == table.columns
-    words = sum(len(r.text.split()) for r in written.collect())
-    assert words == sum(r.taken for r in rows)
-    assert {r.text for r in written.where("source = 'b'").collect()} <= {"x\ty\nz", "x\ty\n", "x\t"}
+    texts = written.collect()
+    for source, longest in (("a", 6), ("b", 3)):
+        words = sum(len(r.text.split()) for r in texts if r.source == source)
+        assert abs(words - sum(r.taken for r in rows if r.source == source)) <= longest / 2
+    assert {r.text for r in texts} == {r.text for r in table.collect()}
+
+
+def test_documents_are_written_whole(spark):
+    table = docs(spark, [("a", "a b c d e f g h i j"), ("b", "k l m n o p q r s t")])
+    rows = mixing.repeat_documents(mixing.mix(table, weights=(13, 7))).collect()  # 13 and 7 words
+    assert sorted(r.text for r in rows) == ["a b c d e f g h i j", "k l m n o p q r s t"]
 
 
 def test_nulls_repeats_and_empty_table(spark):

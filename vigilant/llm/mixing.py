@@ -91,25 +91,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: flo
             .select(*docs.columns, "size", "source_size", "target", "taken"))
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The first ``n`` words of a text with the white space between them."""
-    trimmed = F.regexp_replace(text, f"^[{SPACE}]+", "")
-    starts = F.split(trimmed, f"(?<=[{SPACE}])(?=[^{SPACE}])", -1)
-    return F.concat_ws("", F.slice(starts, F.lit(1), n.cast("int")))
-
-
 def repeat_documents(mixed: DataFrame) -> DataFrame:
-    """Write the mix out: a row for each repetition, the last one cut where it is partial.
+    """Write the mix out: a row for each repetition, with the whole text.
 
-    Documents without words are kept once. ``mixed`` comes from :func:`mix`; its
+    A partial repetition is written whole or not at all, whichever is nearer, so a source
+    misses its target by half a document at most. Documents without words are kept once. ``mixed`` comes from :func:`mix`; its
     added columns are dropped again.
     """
     added = ["size", "source_size", "target", "taken"]
-    rounds = F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / F.col("size")))
-    rest = F.col("taken") - (F.col("_round") - 1) * F.col("size")
-    text = F.when(rest >= F.col("size"), F.col("text")).otherwise(first_words(F.col("text"), rest))
+    rounds = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))
     return (mixed.withColumn("_rounds", rounds.cast("int")).where("_rounds > 0")
             .withColumn("_round", F.explode(F.sequence(F.lit(1), "_rounds")))
-            .withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast("long"))
             .drop("_round", "_rounds", *added))
