@@ -20,8 +20,9 @@ PATTERNS: dict[str, tuple[str, int, int]] = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: Tokens that the models judge.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Tokens that the models judge, and the least length of what is left of one beside known formats.
+LEAST = 20
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{LEAST},}}"
 #: Least log-likelihood ratio per pair of characters, in nats.
 THRESHOLD = 1.0
 #: Printable ASCII, the characters of the models.
@@ -121,11 +122,25 @@ def labelled_samples(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
     return secrets.unionByName(names)
 
 
+def _uncovered(m: Column, spans: Column) -> Column:
+    """Parts (start, end, value) of a match that none of the sorted ``spans`` covers; some may be empty."""
+    def part(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"),
+                        F.substr(m["value"], start - m["start"] + 1, F.greatest(end - start, F.lit(0))).alias("value"))
+
+    return F.aggregate(
+        F.filter(spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])),
+        F.struct(m["start"].alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out")),
+        lambda acc, s: F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
+                                F.array_append(acc["out"], part(acc["at"], s["start"])).alias("out")),
+        lambda acc: F.array_append(acc["out"], part(acc["at"], m["end"])))
+
+
 def scan(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
     """Add ``spans`` to the documents: (start, kind, end, value), sorted, in code points.
 
-    All spans of known formats stay; a random token is added where it overlaps none of them. A
-    null or empty text has no spans. All rows and other columns stay as they are.
+    All spans of known formats stay; random tokens are added, and random parts of tokens that known
+    formats cover only partly. A null or empty text has no spans. All rows and other columns stay as they are.
     """
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
 
@@ -136,8 +151,8 @@ def scan(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) ->
 
     text = F.coalesce("text", F.lit(""))
     known = docs.withColumn("_known", pattern_spans(text)).withColumn("_tokens", matches(text, CANDIDATE))
-    free = F.filter("_tokens", lambda m: ~F.exists(
-        "_known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])) & is_random(m))
+    parts = F.flatten(F.transform("_tokens", lambda m: _uncovered(m, F.col("_known"))))
+    free = F.filter(parts, lambda m: (F.length(m["value"]) >= LEAST) & is_random(m))
     added = F.transform(free, lambda m: F.struct(
         m["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), m["end"].alias("end"), m["value"].alias("value")))
     return known.withColumn("spans", F.array_sort(F.concat("_known", added))).drop("_known", "_tokens")
