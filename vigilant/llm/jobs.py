@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilant.llm import (archives, katz, mixing, near_duplicates, packing, quality_ledger, quality_rules_model,
-                          secret_scan, vector_search)
+                          repeated_text, secret_scan, vector_codes, vector_search)
 from vigilant.session import work_dir
 
 #: Least quality score of documents that are good enough to train on.
@@ -87,3 +87,13 @@ def score_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5 best matches of every 50th embedding among all others."""
     return vector_search.top_k(table(spark, sf_dir, "embeddings"))
+
+
+def remove_repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of all documents without the 100-byte strings that repeat earlier ones."""
+    return repeated_text.removal_digests(repeated_text.remove_repeats(table(spark, sf_dir, "documents")))
+
+
+def compress_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Eight-part codes of all embeddings and how much they lose."""
+    return vector_codes.code_report(*vector_codes.encode(table(spark, sf_dir, "embeddings")))
