@@ -102,10 +102,13 @@ def find_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def mark_copies(excerpts: DataFrame) -> DataFrame:
-    """Add ``copied`` (an equal excerpt comes earlier) and ``kinds`` (different excerpts of the key)."""
+    """Add ``copied`` (an equal excerpt comes earlier) and ``kinds`` (different excerpts of the key).
+
+    What the joins look up is stored first, so that adaptive execution can split frequent keys.
+    """
     place = F.struct("doc_id", "row", "first")
-    firsts = excerpts.groupBy("key", "piece").agg(F.min(place).alias("earliest"))
-    kinds = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"))
+    firsts = stored(excerpts.groupBy("key", "piece").agg(F.min(place).alias("earliest")), "first-excerpts")
+    kinds = stored(firsts.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")), "excerpt-kinds")
     return (excerpts.join(firsts.join(kinds, "key"), ["key", "piece"])
             .withColumn("copied", ~place.eqNullSafe(F.col("earliest"))).drop("earliest")
             .where("copied OR kinds > 1"))
@@ -206,7 +209,7 @@ def _copies(marked: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame, at_once: int = AT_ONCE) -> DataFrame:
     """Spans (doc_id, row, start, end) of all strings that repeat earlier ones; they may overlap."""
     excerpts = texts.mapInArrow(find_excerpts, EXCERPT)
-    keys = excerpts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    keys = stored(excerpts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "keys")
     marked = stored(mark_copies(stored(excerpts.join(keys, "key"), "excerpts")), "marked-excerpts")
     wanted = (marked.where("NOT copied").groupBy("doc_id", "row").agg(F.collect_set(
         F.struct("first", "anchor", "windows", "key", "kinds")).alias("wanted")))
