@@ -117,13 +117,14 @@ def mark_copies(excerpts: DataFrame) -> DataFrame:
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted excerpts of each text, with their bytes."""
     for batch in batches:
-        for row in batch.to_pylist():
-            text = row["text"]
-            yield pa.RecordBatch.from_pylist(
-                [{**x, "doc_id": row["doc_id"], "row": row["row"],
-                  "text": text[x["first"]:x["first"] + x["windows"] + LENGTH - 1]} for x in row["wanted"]],
-                pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("first", pa.int32()), ("anchor", pa.int32()),
-                           ("windows", pa.int32()), ("key", pa.int64()), ("kinds", pa.int64()), ("text", pa.binary())]))
+        texts, wanted = batch["text"].to_pylist(), batch["wanted"].flatten()
+        whose = np.repeat(np.arange(len(texts)), batch["wanted"].value_lengths().to_numpy())
+        parts = {name: wanted.field(i) for i, name in enumerate(("first", "anchor", "windows", "key", "kinds"))}
+        first = parts["first"].to_numpy()
+        ends = first + parts["windows"].to_numpy() + LENGTH - 1
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"].take(pa.array(whose)), "row": batch["row"].take(pa.array(whose)), **parts,
+            "text": pa.array([texts[i][a:b] for i, a, b in zip(whose, first, ends, strict=True)], pa.binary())})
 
 
 def repeated_starts(texts: list[bytes], anchors: np.ndarray) -> np.ndarray:
