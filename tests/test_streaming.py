@@ -5,12 +5,18 @@ All payment rows here are made up for the test.
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal as D
 
+import pytest
+from pyspark.sql import functions as F
+
 from vigilant.functions.common import current_payments
 from vigilant.plans.views import monthly_payment_kpis
 from vigilant.sources.tables import from_rows
 from vigilant.streaming import payments as S
+from vigilant.streaming import upserts
+from vigilant.streaming.upserts import add_up, read_kept
 
 
 def ts(s):
@@ -182,3 +188,43 @@ def test_watermarked_kpis_finalise_and_drop_late_records(spark, scratch):
            for r in out.collect()}
     assert got["2024-01"] == (D("10.00"), 2, 1, 1)
     assert "2024-04" not in got
+
+
+@pytest.mark.parametrize("stop_after", ["copy", "delete", "replace"])
+def test_a_stop_inside_a_table_write_loses_nothing(spark, scratch, stop_after):
+    root, bucket = os.path.join(scratch, "table"), F.lit(0).cast("long")
+    rows = lambda *r: spark.createDataFrame(list(r), "id long, n long")
+    add_up(rows((1, 10), (2, 20)), root, ["id"], bucket, 0)
+    expected = {(1, 10), (2, 21), (3, 1)}
+    if stop_after == "replace":
+        add_up(rows((2, 1), (3, 1)), root, ["id"], bucket, 1)
+    else:
+        before = os.path.join(scratch, "before")
+        shutil.copytree(root, before)
+        add_up(rows((2, 1), (3, 1)), root, ["id"], bucket, 1)
+        # Back to the state in which the copy is complete and the old bucket still there, or gone.
+        shutil.rmtree(os.path.join(root, "bucket=0"))
+        if stop_after == "copy":
+            shutil.copytree(os.path.join(before, "bucket=0"), os.path.join(root, "bucket=0"))
+    add_up(rows((2, 1), (3, 1)), root, ["id"], bucket, 1)
+    assert {(r.id, r.n) for r in read_kept(spark, root, "id long, n long").collect()} == expected
+
+
+def test_an_unreadable_table_is_not_taken_for_an_empty_one(spark, scratch):
+    with open(os.path.join(scratch, "broken.parquet"), "w") as f:
+        f.write("made up: not a Parquet file")
+    with pytest.raises(Exception):
+        read_kept(spark, scratch, "id long").collect()
+
+
+def test_batches_do_not_read_their_history(spark, scratch):
+    """Alerts are compared with earlier ones of the same range of ids only."""
+    src, day = os.path.join(scratch, "src"), dt.date(2024, 1, 1)
+    for i in range(5):
+        _add_batch(spark, src, i, [(i * upserts.BUCKET_IDS + k, 1, day, D("1.00"), "failed", ts("2024-01-09 08:00"))
+                                   for k in range(3)])
+    out = os.path.join(scratch, "out")
+    assert S.stream_failed_payment_alerts(S.read_stream(spark, src, "payments", 1), out).count() == 15
+    earlier = S.read_batches(spark, os.path.join(out, "alerts"), "payment_id long, bucket long", before=4)
+    plan = earlier.where(F.col("bucket").isin([4]))
+    assert plan.count() == 0 and "PartitionFilters: [isnotnull(batch_id" in plan._jdf.queryExecution().toString()

@@ -107,6 +107,12 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{name}.{fmt}") if fmt == "parquet" else os.path.join(root, name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage that ``path`` names, or Spark's default one."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table by name with its declared schema."""
     if fmt == "parquet":
@@ -125,7 +131,7 @@ def load_tables(spark: SparkSession, root: str, fmt: str = "parquet",
     """
     if names is None:
         names = [n for n in ALL_TABLES if n in CORE_TABLES or fmt != "parquet"
-                 or os.path.exists(table_path(root, n, fmt)) or "://" in root]
+                 or path_exists(spark, table_path(root, n, fmt))]
     wanted = set(names)
     return Tables(loader=lambda n: read_table(spark, root, n, fmt) if n in wanted else None)
 

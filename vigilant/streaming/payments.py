@@ -25,13 +25,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilant.functions.common import MONEY_SUM, year_month
 from vigilant.sources.tables import SCHEMAS
-from vigilant.streaming.upserts import bucket_of, merge_payments, read_kept, upsert
+from vigilant.streaming.upserts import (add_up, bucket_of, buckets_in, merge, merge_payments, read_kept,
+                                        read_or_empty, upsert)
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -62,29 +62,29 @@ def run_to_completion(df: DataFrame, checkpoint: str,
         raise RuntimeError(str(q.exception()))
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Replace the output of one micro-batch (idempotent under replay)."""
-    df.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
+def write_batch(df: DataFrame, root: str, batch_id: int, by: list[str] | None = None) -> None:
+    """Replace the output of one micro-batch (idempotent under replay), partitioned by the columns ``by``."""
+    df.write.mode("overwrite").partitionBy(*(by or [])).parquet(os.path.join(root, f"batch_id={batch_id}"))
 
 
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
     """Micro-batch outputs under ``root``, all or those ``before`` a batch id (empty when there are none)."""
-    empty = spark.createDataFrame([], schema)
-    try:
-        found = spark.read.schema(empty.schema).parquet(root)
-    except AnalysisException:
-        return empty
-    if before is not None:
-        if "batch_id" not in found.columns:
-            return empty
-        found = found.where(F.col("batch_id") < before)
-    return found.select(*empty.columns)
+    columns = spark.createDataFrame([], schema).schema
+    names = columns.names
+    found = read_or_empty(spark, root, columns.add("batch_id", "long"))
+    return (found if before is None else found.where(F.col("batch_id") < before)).select(*names)
 
 
-def write_new(df: DataFrame, root: str, batch_id: int, keys: list[str]) -> None:
-    """Write the rows whose keys no earlier batch has written."""
-    earlier = read_batches(df.sparkSession, root, df.schema, before=batch_id).select(*keys)
-    write_batch(df.join(earlier, keys, "left_anti").select(*df.columns), root, batch_id)
+def write_new(df: DataFrame, root: str, batch_id: int, keys: list[str], by: list[str] | None = None) -> None:
+    """Write the rows whose keys no earlier batch has written.
+
+    Output is partitioned by ranges of the first key, so a batch is only compared with the ranges that it
+    touches, and by the columns ``by``.
+    """
+    placed = df.withColumn("bucket", bucket_of(F.col(keys[0])))
+    earlier = (read_batches(df.sparkSession, root, placed.schema, before=batch_id)
+               .where(F.col("bucket").isin(buckets_in(placed))).select(*keys))
+    write_batch(placed.join(earlier, keys, "left_anti").select(*placed.columns), root, batch_id, ["bucket", *(by or [])])
 
 
 def _signed(col, cond=None):
@@ -132,9 +132,8 @@ def read_current_payments(spark: SparkSession, out_root: str) -> DataFrame:
 _KPI_DELTA = "key string, revenue_paid decimal(22,2), payments_total long, payments_paid long"
 
 
-def _kpi_job(stream: DataFrame, out_root: str, key, after: Callable[[DataFrame], None] | None = None) -> None:
-    """Write each batch's changes per ``key``, then call ``after`` with them."""
-    deltas = os.path.join(out_root, "deltas")
+def _kpi_job(stream: DataFrame, out_root: str, key, apply: Callable[[DataFrame, int], None]) -> None:
+    """Call ``apply`` with each batch's changes per ``key``."""
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
         changes = merge_payments(df, out_root, batch_id)
@@ -142,26 +141,21 @@ def _kpi_job(stream: DataFrame, out_root: str, key, after: Callable[[DataFrame],
                .agg(F.sum(_signed(F.col("amount"), _paid())).cast(MONEY_SUM).alias("revenue_paid"),
                     F.sum("sign").cast("long").alias("payments_total"),
                     F.sum(_signed(F.lit(1), _paid())).cast("long").alias("payments_paid")))
-        write_batch(agg, deltas, batch_id)
-        if after is not None:
-            after(agg)
+        apply(agg, batch_id)
 
     run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
 
 
-def _fold_kpis(spark: SparkSession, out_root: str) -> DataFrame:
-    d = read_batches(spark, os.path.join(out_root, "deltas"), _KPI_DELTA)
-    return (d.groupBy("key")
-            .agg(F.coalesce(F.sum("revenue_paid"), F.lit(0)).cast(MONEY_SUM).alias("revenue_paid"),
-                 F.sum("payments_total").cast("long").alias("payments_total"),
-                 F.coalesce(F.sum("payments_paid"), F.lit(0)).cast("long").alias("payments_paid")))
-
-
 def stream_monthly_kpis(stream: DataFrame, out_root: str) -> DataFrame:
     """Monthly paid revenue and charge counts over current payment versions."""
-    _kpi_job(stream, out_root, year_month(F.col("payment_date")))
-    return _fold_kpis(stream.sparkSession, out_root).where(F.col("payments_total") > 0).select(
-        F.col("key").alias("year_month"), "revenue_paid", "payments_total", "payments_paid")
+    deltas = os.path.join(out_root, "deltas")
+    _kpi_job(stream, out_root, year_month(F.col("payment_date")),
+             lambda changed, batch_id: write_batch(changed, deltas, batch_id))
+    return (read_batches(stream.sparkSession, deltas, _KPI_DELTA).groupBy(F.col("key").alias("year_month"))
+            .agg(F.coalesce(F.sum("revenue_paid"), F.lit(0)).cast(MONEY_SUM).alias("revenue_paid"),
+                 F.sum("payments_total").cast("long").alias("payments_total"),
+                 F.coalesce(F.sum("payments_paid"), F.lit(0)).cast("long").alias("payments_paid"))
+            .where(F.col("payments_total") > 0))
 
 
 _DAY_DELTA = "day date, attempts long, paid_revenue decimal(22,2), failed long"
@@ -190,39 +184,33 @@ def stream_daily_revenue(stream: DataFrame, out_root: str) -> DataFrame:
 
 
 _LTV = "customer_id long, paid_amount decimal(22,2), payments long, last_payment_date date"
-_LTV_DELTA = "customer_id long, payment_date date, payments long, paid_amount decimal(22,2)"
 
 
 def stream_customer_ltv(stream: DataFrame, out_root: str) -> DataFrame:
     """Per customer: paid total, current payments and latest payment date.
 
-    Each batch upserts the rows of its customers in ``customers``. Deltas are kept per
-    (customer, payment date), so the latest date among a customer's current payments
-    stays exact when a version is replaced.
+    Each batch is added to ``days``, which has a row per customer and payment date, so that the latest date
+    among a customer's current payments stays exact when a version is replaced. The touched customers' rows are
+    then summed up again in ``customers``.
     """
-    spark = stream.sparkSession
-    deltas, table = os.path.join(out_root, "deltas"), os.path.join(out_root, "customers")
+    days, table = os.path.join(out_root, "days"), os.path.join(out_root, "customers")
+    bucket = bucket_of(F.col("customer_id"))
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
         changes = merge_payments(df, out_root, batch_id)
-        write_batch(changes.groupBy("customer_id", "payment_date")
-                    .agg(F.sum("sign").cast("long").alias("payments"),
-                         F.sum(_signed(F.col("amount"), _paid())).cast(MONEY_SUM)
-                         .alias("paid_amount")),
-                    deltas, batch_id)
+        per_day = (changes.groupBy("customer_id", "payment_date")
+                   .agg(F.sum("sign").cast("long").alias("payments"),
+                        F.sum(_signed(F.col("amount"), _paid())).cast(MONEY_SUM).alias("paid_amount")))
         touched = changes.select(F.col("customer_id").alias("_touched")).distinct()
-        per_day = (read_batches(spark, deltas, _LTV_DELTA)
-                   .join(touched, F.col("customer_id").eqNullSafe(F.col("_touched")), "left_semi")
-                   .groupBy("customer_id", "payment_date")
-                   .agg(F.sum("payments").alias("n"), F.sum("paid_amount").alias("paid")))
-        upsert(per_day.groupBy("customer_id")
-               .agg(F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_SUM).alias("paid_amount"),
-                    F.sum("n").cast("long").alias("payments"),
-                    F.max(F.when(F.col("n") > 0, F.col("payment_date"))).alias("last_payment_date")),
-               table, "customer_id", bucket_of(F.col("customer_id")))
+        upsert(add_up(per_day, days, ["customer_id", "payment_date"], bucket, batch_id)
+               .join(touched, F.col("customer_id").eqNullSafe(F.col("_touched")), "left_semi").groupBy("customer_id")
+               .agg(F.coalesce(F.sum("paid_amount"), F.lit(0)).cast(MONEY_SUM).alias("paid_amount"),
+                    F.sum("payments").cast("long").alias("payments"),
+                    F.max(F.when(F.col("payments") > 0, F.col("payment_date"))).alias("last_payment_date")),
+               table, "customer_id", bucket, batch_id)
 
     run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
-    return read_kept(spark, table, _LTV).drop("bucket").where(F.col("payments") > 0)
+    return read_kept(stream.sparkSession, table, _LTV).drop("bucket").where(F.col("payments") > 0)
 
 
 _PAYING_DELTA = "year_month string, customer_id long, paid long"
@@ -302,14 +290,13 @@ def stream_ticket_counts(stream: DataFrame, out_root: str) -> DataFrame:
     def batch_fn(df: DataFrame, batch_id: int) -> None:
         arrived = df.dropDuplicates(["ticket_id"])
         touched = arrived.select(F.col("customer_id").alias("_touched")).distinct()
-        stored = upsert(arrived, tickets, "ticket_id", bucket)
-        changed = (stored.join(touched, F.col("customer_id").eqNullSafe(F.col("_touched")), "left_semi")
+        changed = (upsert(arrived, tickets, "ticket_id", bucket, batch_id).join(touched, F.col("customer_id").eqNullSafe(F.col("_touched")), "left_semi")
                    .groupBy("customer_id")
                    .agg(F.count(F.lit(1)).cast("long").alias("tickets"),
                         F.count_if(~F.coalesce(F.col("resolved_flag"), F.lit(False)))
                         .cast("long").alias("open_tickets"),
                         F.max("created_date").alias("last_created_date")))
-        upsert(changed, counts, "customer_id", bucket)
+        upsert(changed, counts, "customer_id", bucket, batch_id)
 
     run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
     return read_kept(spark, counts, _TICKET_COUNTS).drop("bucket")
@@ -371,21 +358,30 @@ _KPIS = ("year_month string, revenue_paid decimal(22,2), payments_total long, pa
 def monthly_kpi_refresh(stream: DataFrame, subscriptions: DataFrame, out_root: str) -> DataFrame:
     """Keep the monthly payment KPI table current as payment records arrive.
 
-    Each batch upserts the rows of the months that it changes in ``kpis``, with the
+    Each batch is added to the rows of its months in ``kpis``, which have the
     cancellations per month attached.
     """
-    spark, table = stream.sparkSession, os.path.join(out_root, "kpis")
+    table = os.path.join(out_root, "kpis")
     churn = (subscriptions.where(F.col("cancellation_date").isNotNull())
              .groupBy(year_month(F.col("cancellation_date")).alias("year_month"))
-             .agg(F.count(F.lit(1)).alias("churned_customers")))
+             .agg(F.count(F.lit(1)).alias("churned")))
+
+    def total(kept: DataFrame, changed: DataFrame) -> DataFrame:
+        return (kept.unionByName(changed).groupBy("year_month", "bucket")
+                .agg(F.coalesce(F.sum("revenue_paid"), F.lit(0)).cast(MONEY_SUM).alias("revenue_paid"),
+                     F.sum("payments_total").cast("long").alias("payments_total"),
+                     F.coalesce(F.sum("payments_paid"), F.lit(0)).cast("long").alias("payments_paid"))
+                .join(churn, "year_month", "left")
+                .withColumn("churned_customers", F.coalesce("churned", F.lit(0)).cast("long")).drop("churned"))
 
-    def refresh(changed: DataFrame) -> None:
-        months = changed.select(F.col("key").alias("_touched"))
-        kpis = (_fold_kpis(spark, out_root).join(months, F.col("key").eqNullSafe(F.col("_touched")), "left_semi")
-                .withColumnRenamed("key", "year_month").join(churn, "year_month", "left")
-                .select("year_month", "revenue_paid", "payments_total", "payments_paid",
-                        F.coalesce("churned_customers", F.lit(0)).cast("long").alias("churned_customers")))
-        upsert(kpis, table, "year_month", F.lit(0).cast("long"))  # one row per month fits one bucket
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        rows = changed.withColumnRenamed("key", "year_month").withColumn("churned_customers", F.lit(0).cast("long"))
+        merge(rows, table, _year_of(F.col("year_month")), batch_id, total)
 
     _kpi_job(stream, out_root, year_month(F.col("payment_date")), refresh)
-    return read_kept(spark, table, _KPIS).drop("bucket").where(F.col("payments_total") > 0)
+    return read_kept(stream.sparkSession, table, _KPIS).drop("bucket").where(F.col("payments_total") > 0)
+
+
+def _year_of(month: Column) -> Column:
+    """A month's bucket."""
+    return F.coalesce(F.left(month, F.lit(4)).cast("long"), F.lit(-1).cast("long"))

@@ -1,20 +1,22 @@
 """Tables that stream jobs keep current, one merge per micro-batch.
 
-A table is partitioned into buckets of neighbouring ids. A merge reads and rewrites
-only the buckets that a batch touches, from a copy written beforehand, and merging the
-same batch again changes nothing. So a restart after a crash may repeat its last batch.
+A table is partitioned into buckets of neighbouring ids, and a merge reads and rewrites only the
+buckets that a batch touches. Their new content is first written to a copy that names the batch.
+A batch that is repeated after a stop finishes from its copy, so it neither reads a table that is
+half replaced nor applies its records twice.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilant.functions.common import current_payments
-from vigilant.sources.tables import SCHEMAS
+from vigilant.sources.tables import SCHEMAS, path_exists
 
 #: Ids per bucket. New records mostly have new ids, so old buckets are rarely touched.
 BUCKET_IDS = 10_000_000
@@ -25,34 +27,63 @@ def bucket_of(key: Column) -> Column:
     return F.coalesce(F.floor(key / BUCKET_IDS), F.lit(-1)).cast("long")
 
 
+def buckets_in(rows: DataFrame) -> list[int]:
+    return [r.bucket for r in rows.select("bucket").distinct().collect()]
+
+
+def read_or_empty(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The Parquet rows under ``root``; none if the folder does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_kept(spark: SparkSession, root: str, schema) -> DataFrame:
     """A kept table with its ``bucket`` column; empty before the first merge."""
-    empty = spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(empty.schema.add("bucket", "long")).parquet(root)
-    except AnalysisException:
-        return empty.withColumn("bucket", F.lit(0).cast("long"))
-
-
-def upsert(rows: DataFrame, root: str, key: str, bucket: Column) -> DataFrame:
-    """Replace or add ``rows`` (one per ``key``) in the table at ``root``; returns the table."""
-    spark, schema = rows.sparkSession, rows.schema
-    placed = rows.withColumn("bucket", bucket)
-    touched = [r.bucket for r in placed.select("bucket").distinct().collect()]
-    replaced = placed.select(F.col(key).alias("_key"))
-    kept = read_kept(spark, root, schema).where(F.col("bucket").isin(touched))
-    copy = f"{root}-next"
-    (kept.join(replaced, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(placed)
-     .write.mode("overwrite").parquet(copy))
-    (spark.read.parquet(copy).hint("rebalance", "bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(root))
-    return read_kept(spark, root, schema).drop("bucket")
+    columns = spark.createDataFrame([], schema).schema
+    return read_or_empty(spark, root, columns.add("bucket", "long"))
 
 
 def finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has been completed."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def merge(rows: DataFrame, root: str, bucket: Column, batch_id: int,
+          combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Merge a batch into the table at ``root``; returns the new content of the buckets it touches.
+
+    ``combine`` gets what these buckets hold and the batch's rows, and returns what they hold from now on. It
+    may change or add rows, but not leave a bucket empty.
+    """
+    spark, copy = rows.sparkSession, f"{root}-next"
+    if not (finished(spark, copy) and spark.read.parquet(copy).where(F.col("batch_id") == batch_id).head(1)):
+        placed = rows.withColumn("bucket", bucket)
+        kept = read_kept(spark, root, rows.schema).where(F.col("bucket").isin(buckets_in(placed)))
+        combine(kept, placed).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(copy)
+    new = spark.read.parquet(copy).drop("batch_id")
+    (new.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(root))
+    return new.drop("bucket")
+
+
+def upsert(rows: DataFrame, root: str, key: str, bucket: Column, batch_id: int) -> DataFrame:
+    """Replace or add ``rows`` (one per ``key``) in the table at ``root``, as ``merge`` does."""
+    def replace(kept: DataFrame, placed: DataFrame) -> DataFrame:
+        replaced = placed.select(F.col(key).alias("_key"))
+        return kept.join(replaced, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(placed)
+
+    return merge(rows, root, bucket, batch_id, replace)
+
+
+def add_up(rows: DataFrame, root: str, keys: list[str], bucket: Column, batch_id: int) -> DataFrame:
+    """Add the numbers of ``rows`` to those that the table at ``root`` has for the same ``keys``, as ``merge`` does."""
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in rows.schema if f.name not in keys]
+    return merge(rows, root, bucket, batch_id,
+                 lambda kept, placed: kept.unionByName(placed).groupBy(*keys, "bucket").agg(*sums))
 
 
 def merge_payments(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
@@ -64,11 +95,11 @@ def merge_payments(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     """
     spark, names = batch.sparkSession, SCHEMAS["payments"].fieldNames()
     current, path = os.path.join(root, "current"), os.path.join(root, "changes", f"batch_id={batch_id}")
+    bucket = bucket_of(F.col("payment_id"))
     if not finished(spark, path):
-        new = current_payments(batch.select(*names)).select(F.struct(*names).alias("new"))
-        buckets = [r[0] for r in new.select(bucket_of(F.col("new.payment_id"))).distinct().collect()]
-        old = (read_kept(spark, current, SCHEMAS["payments"]).where(F.col("bucket").isin(buckets))
-               .select(F.struct(*names).alias("old")))
+        new = current_payments(batch.select(*names)).withColumn("bucket", bucket)
+        old = read_kept(spark, current, SCHEMAS["payments"]).where(F.col("bucket").isin(buckets_in(new)))
+        new, old = new.select(F.struct(*names).alias("new")), old.select(F.struct(*names).alias("old"))
         pairs = new.join(old, F.col("new.payment_id").eqNullSafe(F.col("old.payment_id")), "left").where(
             F.col("old").isNull() | (F.col("new.recorded_at") > F.col("old.recorded_at")))
         signed = F.explode(F.array(F.struct(F.col("new").alias("row"), F.lit(1).alias("sign")),
@@ -76,5 +107,5 @@ def merge_payments(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
         (pairs.select(signed).where("c.row IS NOT NULL").select("c.row.*", "c.sign")
          .write.mode("overwrite").parquet(path))
     changes = spark.read.parquet(path)
-    upsert(changes.where("sign = 1").drop("sign"), current, "payment_id", bucket_of(F.col("payment_id")))
+    upsert(changes.where("sign = 1").drop("sign"), current, "payment_id", bucket, batch_id)
     return changes
