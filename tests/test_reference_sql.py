@@ -7,7 +7,7 @@ import pytest
 from sqlcheck import duck, same_rows
 from vigilant.functions.common import OBS_END
 from vigilant.operators import rules
-from vigilant.plans import analytics, audits, billing, jobs, models, reports
+from vigilant.plans import analytics, audits, billing, jobs, journeys, models, reports, revenue_changes
 from vigilant.sources.tables import load_tables
 
 AS_OF = OBS_END
@@ -63,6 +63,13 @@ CASES = {
                               analytics.TICKET_RESOLUTION_SLA_SQL),
     "churn_by_term_position": (analytics.churn_by_term_position,
                                analytics.CHURN_BY_TERM_POSITION_SQL),
+    "customer_event_log": (journeys.customer_event_log, journeys.CUSTOMER_EVENT_LOG_SQL),
+    "churn_after_failed_charge": (journeys.churn_after_failed_charge,
+                                  journeys.CHURN_AFTER_FAILED_CHARGE_SQL.format(obs_end=OBS)),
+    "revenue_restatement_by_month": (revenue_changes.revenue_restatement_by_month,
+                                     revenue_changes.REVENUE_RESTATEMENT_BY_MONTH_SQL),
+    "mrr_movements_by_month": (revenue_changes.mrr_movements_by_month,
+                               revenue_changes.MRR_MOVEMENTS_BY_MONTH_SQL.format(start="2024-01-01", end=OBS)),
     "payment_reconciliation": (billing.payment_reconciliation,
                                billing.PAYMENT_RECONCILIATION_SQL.format(obs_end=OBS)),
     "revenue_leakage_by_month": (billing.revenue_leakage_by_month,

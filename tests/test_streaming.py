@@ -15,7 +15,7 @@ from vigilant.functions.common import current_payments
 from vigilant.plans.views import monthly_payment_kpis
 from vigilant.sources.tables import from_rows
 from vigilant.streaming import payments as S
-from vigilant.streaming import upserts
+from vigilant.streaming import support, upserts
 from vigilant.streaming.upserts import add_up, read_kept
 
 
@@ -228,3 +228,24 @@ def test_batches_do_not_read_their_history(spark, scratch):
     earlier = S.read_batches(spark, os.path.join(out, "alerts"), "payment_id long, bucket long", before=4)
     plan = earlier.where(F.col("bucket").isin([4]))
     assert plan.count() == 0 and "PartitionFilters: [isnotnull(batch_id" in plan._jdf.queryExecution().toString()
+
+
+def test_tickets_are_flagged_whichever_side_comes_first(spark, scratch):
+    day = lambda n: dt.date(2024, 3, 1) + dt.timedelta(days=n)
+    ticket = lambda i, customer, n: (i, customer, day(n), "Billing", None, None)
+    pay = lambda i, customer, n, status, at="2024-03-02 08:00": (i, customer, day(n), D("9.00"), status, ts(at))
+    batches = [([ticket(1, 7, 30), ticket(2, 7, 31), ticket(3, 8, 0)], [pay(1, 7, 0, "failed")]),
+               ([ticket(1, 7, 30)], [pay(2, 8, 0, "failed"), pay(3, 8, 1, "failed"), pay(4, 8, 0, "Failed")]),
+               ([ticket(4, 8, 5), ticket(5, None, 5)], [pay(1, 7, 0, "paid", "2024-03-09 08:00"), pay(2, 8, 0, "failed")])]
+    sources = {name: os.path.join(scratch, name) for name in ("support_tickets", "payments")}
+    out = os.path.join(scratch, "out")
+    run = lambda: support.stream_tickets_after_failed_charge(
+        *[S.read_stream(spark, path, name) for name, path in sources.items()], out)
+    for i, batch in enumerate(batches):
+        for (name, path), rows in zip(sources.items(), batch):
+            from_rows(spark, name, rows).write.parquet(os.path.join(path, f"slice={i}"))
+        run()
+    # A stop before the last batch was marked as done repeats it.
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(out, "_checkpoint", "commits", name))
+    assert sorted((r.ticket_id, r.payment_id) for r in run().collect()) == [(1, 1), (3, 2), (4, 2), (4, 3)]

@@ -39,3 +39,35 @@ def with_row_index(df: DataFrame, order_cols: list, name: str = "row_index") ->
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (tagged.join(F.broadcast(offsets), "_pid")
             .select(*cols, (F.col("_off") + local).alias(name)))
+
+
+def with_group_position(df: DataFrame, group: str, order_cols: list[str], position: str,
+                        previous: dict[str, str]) -> DataFrame:
+    """Number the rows of each ``group`` from 1 in the order of ``order_cols``, whatever the group's size.
+
+    ``previous`` maps new columns to those whose value they take from the group's preceding row. Rows are
+    range-partitioned, so a large group spreads over many partitions and is numbered within each. What
+    precedes a partition comes from a table with a row per partition and group that crosses a border.
+    """
+    cols = df.columns
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        work_dir(df.sparkSession, "checkpoint")  # sets the session's folder
+    rows = (df.repartitionByRange(group, *order_cols).withColumn("_pid", F.spark_partition_id())
+            .checkpoint(eager=True))
+    local = Window.partitionBy("_pid", group).orderBy(*order_cols)
+    numbered = rows.select("*", F.row_number().over(local).alias("_n"),
+                           *[F.lag(F.struct(c)).over(local).alias(name) for name, c in previous.items()])
+    # A group that crosses a border comes first in some partition.
+    first = rows.groupBy("_pid").agg(F.min(F.struct(group)).alias("g")).select(F.col("g")[group].alias("_group")).distinct()
+    crossing = (rows.join(F.broadcast(first), F.col(group).eqNullSafe(F.col("_group")), "left_semi")
+                .groupBy("_pid", group).agg(F.count(F.lit(1)).alias("n"),
+                                            F.max(F.struct(*dict.fromkeys([*order_cols, *previous.values()]))).alias("last")))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (crossing.select(F.col("_pid").alias("_at"), F.col(group).alias("_group"),
+                               F.sum("n").over(before).alias("_before"), F.last("last").over(before).alias("_last"))
+               .where("_before IS NOT NULL"))
+    return (numbered.join(F.broadcast(offsets), (F.col("_pid") == F.col("_at"))
+                          & F.col(group).eqNullSafe(F.col("_group")), "left")
+            .select(*cols, (F.col("_n") + F.coalesce("_before", F.lit(0))).alias(position),
+                    *[F.when(F.col(name).isNull(), F.col("_last")[c]).otherwise(F.col(name)[c]).alias(name)
+                      for name, c in previous.items()]))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from vigilant.functions.common import OBS_END, current_payments, year_month
 from vigilant.operators.rules import billing_schedule
 from vigilant.plans import reports, views
-from vigilant.sources.tables import (ALL_TABLES, CORE_TABLES, SCHEMAS, Tables, read_csv_table,
-                                     read_table, table_path, write_table)
+from vigilant.sources.tables import (ALL_TABLES, CORE_TABLES, SCHEMAS, Tables, load_tables,
+                                     read_csv_table, read_table, table_path, write_table)
 
 
 def _summary(spark: SparkSession, rows: list, ddl: str) -> DataFrame:
@@ -44,6 +45,12 @@ def _quarantine_reason(name: str, df: DataFrame, customers: DataFrame,
     return df.withColumn("_reason", reason).drop("_ck", "_ik")
 
 
+def _clean(name: str, valid: DataFrame) -> DataFrame:
+    """Collapse repeats: payments keep their latest version per payment_id, which also drops exact copies
+    (they share payment_id and recorded_at); other tables drop whole-row repeats."""
+    return current_payments(valid) if name == "payments" else valid.distinct()
+
+
 def ingest_raw_tables(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
     """Read the raw tables with declared schemas, quarantine, collapse repeats and versions.
 
@@ -60,9 +67,7 @@ def ingest_raw_tables(spark: SparkSession, source_root: str, target_root: str) -
         bad = tagged.where(F.col("_reason").isNotNull()).select(*cols,
                                                                F.col("_reason").alias("reason"))
         good = tagged.where(F.col("_reason").isNull()).select(*cols)
-        # Payments: the latest version per payment_id also collapses exact copies,
-        # which share (payment_id, recorded_at); other tables drop whole-row repeats.
-        good = current_payments(good) if name == "payments" else good.distinct()
+        good = _clean(name, good)
         clean_path = table_path(os.path.join(target_root, "clean"), name)
         bad_path = os.path.join(target_root, "quarantine", name)
         write_table(good, clean_path, "parquet")
@@ -142,6 +147,39 @@ def analysis_run(t: Tables, target_root: str, top_n: int = 20) -> DataFrame:
     return _summary(spark, rows, "report_name string, rows bigint")
 
 
+#: Columns that identify a report's rows; the others are its measures.
+REPORT_KEYS = {"table_row_counts": ["table_name"], "executive_kpis": [], "churn_by_install_delay": ["delay_group"],
+               "churn_by_ticket": ["has_ticket"], "churn_by_upsell": ["has_upsell"], "monthly_revenue": ["month"],
+               "top_lifetime_value": ["customer_id"], "churn_driver_matrix": ["has_ticket", "has_upsell", "delay_bucket"]}
+
+
+def report_measures(name: str, report: DataFrame) -> DataFrame:
+    """A report as (report_name, row_key, metric, value), one row per row and measure."""
+    keys = REPORT_KEYS[name]
+    measures = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
+                         for c in report.columns if c not in keys])
+    row_key = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+    return report.select(F.lit(name).alias("report_name"), row_key.alias("row_key"), F.explode(measures).alias("m")).select(
+        "report_name", "row_key", "m.metric", "m.value")
+
+
+def publish_clean_reports(t: Tables, target_root: str) -> DataFrame:
+    """Store the six core tables clean in ``target_root``, and the eight reports computed from this copy.
+
+    Tables are cleaned as by ``ingest_raw_tables`` and read back with their declared schemas, so that
+    the published numbers can be traced to the stored rows beside them. Returns all reports as one long table.
+    A rerun replaces tables and reports.
+    """
+    spark = t.customers.sparkSession
+    for name in CORE_TABLES:
+        table = getattr(t, name)
+        valid = _quarantine_reason(name, table, t.customers, t.installations).where(F.col("_reason").isNull())
+        write_table(_clean(name, valid.select(table.columns)), table_path(target_root, name), "parquet")
+    analysis_run(load_tables(spark, target_root, names=CORE_TABLES), os.path.join(target_root, "reports"))
+    return reduce(DataFrame.unionByName, [
+        report_measures(name, spark.read.parquet(os.path.join(target_root, "reports", name))) for name in REPORT_KEYS])
+
+
 def billing_run(t: Tables, target_root: str, obs_end: dt.date = OBS_END,
                 cycle_days: int = 30) -> DataFrame:
     """Write the billing schedule partitioned by charge month and return what was written.

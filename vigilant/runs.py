@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilant.functions.common import OBS_END
 from vigilant.operators import rules
-from vigilant.plans import analytics, audits, billing, jobs, models, reports, sketches, views
+from vigilant.plans import (analytics, audits, billing, jobs, journeys, models, repairs, reports, retention,
+                            revenue_changes, sketches, views)
 from vigilant.session import work_dir
 from vigilant.sources.tables import Tables, load_tables, read_table
 
@@ -200,6 +201,28 @@ def monthly_customer_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_customer_snapshots(tables(spark, root))
 
 
+# Customer journeys and revenue changes
+
+def customer_event_log(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.customer_event_log(tables(spark, root))
+
+
+def churn_after_failed_charge(spark: SparkSession, root: str, obs_end: dt.date = OBS_END) -> DataFrame:
+    return journeys.churn_after_failed_charge(tables(spark, root), obs_end)
+
+
+def revenue_restatement_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_changes.revenue_restatement_by_month(tables(spark, root))
+
+
+def mrr_movements_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_changes.mrr_movements_by_month(tables(spark, root))
+
+
+def score_live_subscriptions(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return retention.score_live_subscriptions(tables(spark, root), as_of)
+
+
 # Payment ledger
 
 def payment_reconciliation(spark: SparkSession, root: str,
@@ -340,3 +363,11 @@ def analysis_run(spark: SparkSession, root: str, target: str | None = None) -> D
 
 def billing_run(spark: SparkSession, root: str, target: str | None = None, obs_end: dt.date = OBS_END) -> DataFrame:
     return jobs.billing_run(tables(spark, root), target or work_dir(spark, "billing_run"), obs_end)
+
+
+def repair_category_values(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return repairs.repair_category_values(tables(spark, root), target or work_dir(spark, "repair_category_values"))
+
+
+def publish_clean_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return jobs.publish_clean_reports(tables(spark, root), target or work_dir(spark, "publish_clean_reports"))

@@ -67,12 +67,17 @@ def write_batch(df: DataFrame, root: str, batch_id: int, by: list[str] | None =
     df.write.mode("overwrite").partitionBy(*(by or [])).parquet(os.path.join(root, f"batch_id={batch_id}"))
 
 
-def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
-    """Micro-batch outputs under ``root``, all or those ``before`` a batch id (empty when there are none)."""
+def read_batches(spark: SparkSession, root: str, schema, before: int | None = None,
+                 only: int | None = None) -> DataFrame:
+    """Micro-batch outputs under ``root``: all, those ``before`` a batch id, or ``only`` one (empty when there are none)."""
     columns = spark.createDataFrame([], schema).schema
-    names = columns.names
+    names = list(columns.names)
     found = read_or_empty(spark, root, columns.add("batch_id", "long"))
-    return (found if before is None else found.where(F.col("batch_id") < before)).select(*names)
+    if before is not None:
+        found = found.where(F.col("batch_id") < before)
+    if only is not None:
+        found = found.where(F.col("batch_id") == only)
+    return found.select(*names)
 
 
 def write_new(df: DataFrame, root: str, batch_id: int, keys: list[str], by: list[str] | None = None) -> None:
