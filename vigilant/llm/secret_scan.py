@@ -9,6 +9,7 @@ expressions only; the models become one array of log-likelihood ratios.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,13 @@ PATTERNS: dict[str, tuple[str, int, int]] = {
 #: Tokens that the models judge, and the least length of what is left of one beside known formats.
 LEAST = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{LEAST},}}"
-#: Least log-likelihood ratio per pair of characters, in nats.
-THRESHOLD = 1.0
+#: How many occurrences of a character its overall frequency is worth in a model of what follows another.
+PRIOR = 3
+#: One in so many samples is held out, to tell where the models' judgements part.
+HELD_OUT = 5
 #: Printable ASCII, the characters of the models.
 FIRST, SIGNS = 32, 96
+SMALL = range(ord("a") - FIRST, ord("z") - FIRST + 1)
 BLOCK = 256
 
 
@@ -34,37 +38,48 @@ def add(a: Column, b: Column) -> Column:
     return a + b
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once. Inside a lambda, it would be anew for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def running_sum(lengths: Column) -> Column:
     """For each number of an array, the sum of those before it.
 
     Works in blocks, as appending to one long array would take quadratic time.
     """
-    blocks = F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / BLOCK).cast("int"))
-    sums = F.transform(blocks, lambda b: F.aggregate(F.slice(lengths, b * BLOCK + 1, F.lit(BLOCK)), F.lit(0), add))
+    def block(numbers: Column, b: Column) -> Column:
+        return F.slice(numbers, b * BLOCK + 1, F.lit(BLOCK))
 
-    def inside(b: Column) -> Column:
-        start = F.struct(F.aggregate(F.slice(sums, F.lit(1), b), F.lit(0), add).alias("at"),
-                         F.array().cast("array<int>").alias("out"))
+    def inside(numbers: Column, before: Column) -> Column:
+        start = F.struct(before.alias("at"), F.array().cast("array<int>").alias("out"))
         return F.aggregate(
-            F.slice(lengths, b * BLOCK + 1, F.lit(BLOCK)), start,
+            numbers, start,
             lambda acc, n: F.struct((acc["at"] + n).alias("at"), F.array_append(acc["out"], acc["at"]).alias("out")),
             lambda acc: acc["out"])
 
-    return F.flatten(F.transform(blocks, inside))
+    def summed(numbers: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / BLOCK).cast("int"))
+        return let(F.transform(blocks, lambda b: F.aggregate(block(numbers, b), F.lit(0), add)),
+                   lambda sums: F.flatten(F.transform(blocks, lambda b: inside(
+                       block(numbers, b), F.aggregate(F.slice(sums, F.lit(1), b), F.lit(0), add)))))
+
+    return let(lengths, summed)
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as (start, end, value), in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # What lies between the matches tells where they are.
-    gaps = F.split(text, pattern, -1)
-    steps = F.transform(found, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))
-    spans = F.transform(F.arrays_zip(found.alias("value"), running_sum(steps).alias("before"), gaps.alias("gap")),
-                        lambda x: F.struct((x["before"] + F.length(x["gap"])).alias("start"),
-                                           (x["before"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"),
-                                           x["value"].alias("value")))
-    # The zipped array has one gap more than there are matches.
-    return F.when(F.size(found) > 0, F.slice(spans, F.lit(1), F.size(found))).otherwise(
+    # What lies between the matches tells where they are. There is one gap more than there are matches.
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    steps = F.zip_with(gaps, found, lambda gap, value: F.struct(
+        F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value")))
+
+    def placed(steps: Column) -> Column:
+        return F.zip_with(steps, running_sum(F.transform(steps, lambda x: x["gap"] + x["size"])), lambda x, before: F.struct(
+            (before + x["gap"]).alias("start"), (before + x["gap"] + x["size"]).alias("end"), x["value"].alias("value")))
+
+    return F.when(F.size(found) > 0, let(steps, placed)).otherwise(
         F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
@@ -81,30 +96,67 @@ def pattern_spans(text: Column) -> Column:
 
 
 def _pairs(value: Column) -> Column:
-    """Numbers of the pairs of neighbouring characters."""
+    """Numbers of the pairs of neighbouring characters, and a null at the end."""
     codes = F.transform(F.regexp_extract_all(value, F.lit("[ -~]"), F.lit(0)), lambda c: F.ascii(c) - FIRST)
-    return F.transform(F.slice(codes, F.lit(2), F.greatest(F.size(codes) - 1, F.lit(0))),
-                       lambda code, i: F.get(codes, i) * SIGNS + code)
+    return let(codes, lambda codes: F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)),
+                                               lambda code, following: code * SIGNS + following))
+
+
+def _model(counts: dict[int, float]) -> list[float]:
+    """Log probability of each character after each, backing off to how frequent it is after any."""
+    total, after = sum(counts.values()), [0] * SIGNS
+    single = [0.5] * SIGNS
+    for pair, n in counts.items():
+        after[pair // SIGNS] += n
+        single[pair % SIGNS] += n
+    return [math.log((counts.get(pair, 0) + PRIOR * single[pair % SIGNS] / (total + SIGNS / 2))
+                     / (after[pair // SIGNS] + PRIOR)) for pair in range(SIGNS ** 2)]
+
+
+def _evened(counts: dict[int, int]) -> dict[int, float]:
+    """Counts shared out among small letters, capitals, digits and other signs, as random strings draw from these evenly."""
+    kinds = [next((kind for kind, test in enumerate((str.islower, str.isupper, str.isdigit)) if test(chr(FIRST + sign))), 3)
+             for sign in range(SIGNS)]
+    totals: dict[tuple[int, int], float] = {}
+    for pair, n in counts.items():
+        key = kinds[pair // SIGNS], kinds[pair % SIGNS]
+        totals[key] = totals.get(key, 0) + n / (kinds.count(key[0]) * kinds.count(key[1]))
+    return {pair: totals.get((kinds[pair // SIGNS], kinds[pair % SIGNS]), 0) for pair in range(SIGNS ** 2)}
 
 
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, from samples (value, random).
 
-    Each model has the probability of a character after another, with half a count
-    added to each of the alphabet's pairs. At most SIGNS squared counts reach the driver. Null
-    values are skipped; without samples all ratios are 0.
+    Random strings also count in capitals and in small letters, as keys come in all three, and identifiers as
+    parts of longer ones, joined by signs or capitals. The ratios are shifted so
+    that the sum over a string is above 0 if it is rather random: at the point that held-out random strings
+    and identifiers are equally many standard deviations from. Small letters decide, being hardest to tell. At most 4 x SIGNS squared counts reach
+    the driver. Null values are skipped; without samples of both kinds all ratios are 0.
     """
-    counts = (samples.where("value IS NOT NULL AND random IS NOT NULL")
-              .select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
-              .groupBy("random", "pair").count().collect())
-    seen = {(row["random"], row["pair"]): row["count"] for row in counts}
-    ratios = []
-    for first in range(SIGNS):
-        pairs = range(first * SIGNS, (first + 1) * SIGNS)
-        total = {kind: sum(seen.get((kind, p), 0) for p in pairs) + SIGNS / 2 for kind in (True, False)}
-        ratios += [math.log((seen.get((True, p), 0) + 0.5) / total[True])
-                   - math.log((seen.get((False, p), 0) + 0.5) / total[False]) for p in pairs]
-    return ratios
+    word = F.initcap("value")
+    joined = [F.concat("value", F.lit(sign), "value") for sign in "_-/"]
+    value = F.explode(F.when(F.col("random"), F.array("value", F.lower("value"), F.upper("value")))
+                      .otherwise(F.array(*joined, F.upper(joined[0]), F.concat(word, word)))).alias("value")
+    held_out = F.pmod(F.xxhash64("value"), F.lit(HELD_OUT)) == 0
+    counts = (samples.where("value IS NOT NULL AND random IS NOT NULL").select("random", held_out.alias("held_out"), value)
+              .select("random", "held_out", F.explode(_pairs(F.col("value"))).alias("pair")).where("pair IS NOT NULL")
+              .groupBy("random", "held_out", "pair").count().collect())
+    seen = {(random, held): {r["pair"]: r["count"] for r in counts if (r["random"], r["held_out"]) == (random, held)}
+            for random in (True, False) for held in (True, False)}
+    if not (seen[True, False] and seen[False, False]):
+        return [0.0] * SIGNS ** 2
+    ratios = [a - b for a, b in zip(_model(_evened(seen[True, False])), _model(seen[False, False]), strict=True)]
+
+    def spread(kind: bool) -> tuple[float, float]:
+        tested = seen[kind, True] or seen[kind, False]
+        tested = {pair: n for pair, n in tested.items() if pair // SIGNS in SMALL and pair % SIGNS in SMALL} or tested
+        total = sum(tested.values())
+        mean = sum(n * ratios[pair] for pair, n in tested.items()) / total
+        return mean, math.sqrt(sum(n * (ratios[pair] - mean) ** 2 for pair, n in tested.items()) / total) + 1e-9
+
+    (high, high_spread), (low, low_spread) = spread(True), spread(False)
+    middle = (high * low_spread + low * high_spread) / (high_spread + low_spread)
+    return [ratio - middle for ratio in ratios]
 
 
 def labelled_samples(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
@@ -136,7 +188,7 @@ def _uncovered(m: Column, spans: Column) -> Column:
         lambda acc: F.array_append(acc["out"], part(acc["at"], m["end"])))
 
 
-def scan(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
+def scan(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """Add ``spans`` to the documents: (start, kind, end, value), sorted, in code points.
 
     All spans of known formats stay; random tokens are added, and random parts of tokens that known
@@ -145,9 +197,7 @@ def scan(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) ->
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
 
     def is_random(m: Column) -> Column:
-        pairs = _pairs(m["value"])
-        total = F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + F.get(table, p))
-        return total >= threshold * F.size(pairs)
+        return F.aggregate(_pairs(m["value"]), F.lit(0.0), lambda acc, p: acc + F.coalesce(F.get(table, p), F.lit(0.0))) > 0
 
     text = F.coalesce("text", F.lit(""))
     known = docs.withColumn("_known", pattern_spans(text)).withColumn("_tokens", matches(text, CANDIDATE))
