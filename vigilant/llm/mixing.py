@@ -16,6 +16,8 @@ SPACE = r"\x20\x09-\x0D"
 #: Each source is dealt into this many random groups, so that running sums over a
 #: source of any size never meet in one task.
 GROUPS = 4096
+#: Columns that ``mix`` adds, in the place of any of these names.
+ADDED = ("size", "source_size", "target", "taken")
 
 
 def word_count(text: Column) -> Column:
@@ -88,7 +90,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: flo
     return (dealt.withColumn("_inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(groups, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_group") == F.col("_g")))
             .withColumn("taken", F.col("_whole") * F.col("size") + extra)
-            .select(*docs.columns, "size", "source_size", "target", "taken"))
+            .select(*[c for c in docs.columns if c not in ADDED], *ADDED))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
@@ -98,9 +100,8 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
     misses its target by half a document at most. Documents without words are kept once. ``mixed`` comes from :func:`mix`; its
     added columns are dropped again.
     """
-    added = ["size", "source_size", "target", "taken"]
     rounds = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))
     return (mixed.withColumn("_rounds", rounds.cast("int")).where("_rounds > 0")
             .withColumn("_round", F.explode(F.sequence(F.lit(1), "_rounds")))
             .withColumn("n_chars", F.length("text").cast("long"))
-            .drop("_round", "_rounds", *added))
+            .drop("_round", "_rounds", *ADDED))

@@ -120,5 +120,9 @@ def log_odds(good: float, n: int) -> float:
 
 
 def score(docs: DataFrame, model: RuleModel) -> DataFrame:
-    """The documents' columns without the text, with ``score``: near 1 for good texts, also for empty ones' own odds."""
-    return with_statistics(docs).withColumn("score", model.score()).drop(*STATISTICS)
+    """The documents' columns without the text, with ``score``: near 1 for good texts, also for empty ones' own odds.
+
+    A column of that name is replaced; all others stay, whatever their names.
+    """
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "score"))).alias("_row")
+    return with_statistics(docs.select(others, "text")).select("_row.*", model.score().alias("score"))
