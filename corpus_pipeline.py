@@ -6,6 +6,8 @@ Parquet in the session's shared folder, so a failure costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ from vigilant.llm import jobs, mixing, near_duplicates, packing, quality_rules_m
 from vigilant.llm.storage import stored
 
 
+def beside(docs: DataFrame, added: tuple[str, ...], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a stage that adds columns, while the documents' own columns of these names go by others."""
+    names = {c: f"_own_{c}" if c in added else c for c in docs.columns}
+    return stage(docs.withColumnsRenamed(names)).select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a rule model, learned from the labelled ones, scores as bad."""
     model = quality_rules_model.fit(docs, jobs.table(spark, sf_dir, "labels"))
@@ -29,12 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mask in the place of secrets; all documents stay."""
     ratios = secret_scan.train(secret_scan.labelled_samples(docs))
-    return secret_scan.redact(secret_scan.scan(docs, ratios)).select(docs.columns)
+    return beside(docs, ("spans",), lambda docs: secret_scan.redact(secret_scan.scan(docs, ratios)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that sources meet their target weights."""
-    return mixing.repeat_documents(mixing.mix(docs)).select(docs.columns)
+    return beside(docs, mixing.ADDED, lambda docs: mixing.repeat_documents(mixing.mix(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

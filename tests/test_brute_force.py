@@ -78,10 +78,10 @@ def retries(t, pay, nxt):
 
 
 def test_retry_links_follow_the_next_charge(t):
-    pay = t.payments.toPandas()
+    pay = t.payments.toPandas().assign(amount=lambda p: p.amount.astype(float).fillna(-1))
     pay = (pay.sort_values("recorded_at").groupby("payment_id").tail(1)
-           .sort_values(["customer_id", "payment_date", "recorded_at", "payment_id"]))
-    nxt = pay.groupby("customer_id").shift(-1)
+           .sort_values(["customer_id", "amount", "payment_date", "recorded_at", "payment_id"]))
+    nxt = pay.groupby("customer_id", sort=False).shift(-1)
     gap = (pd.to_datetime(nxt.payment_date) - pd.to_datetime(pay.payment_date)).dt.days
     mask = (pay.payment_status == "failed") & nxt.payment_id.notna() & (gap <= 10) & retries(t, pay, nxt)
     expected = set(zip(pay.payment_id[mask], nxt.payment_id[mask].astype("int64")))
@@ -91,11 +91,11 @@ def test_retry_links_follow_the_next_charge(t):
 
 
 def test_dunning_chains_follow_consecutive_retries(t):
-    pay = t.payments.toPandas()
+    pay = t.payments.toPandas().assign(amount=lambda p: p.amount.astype(float).fillna(-1))
     pay = (pay.sort_values("recorded_at").groupby("payment_id").tail(1)
-           .sort_values(["customer_id", "payment_date", "recorded_at", "payment_id"])
+           .sort_values(["customer_id", "amount", "payment_date", "recorded_at", "payment_id"])
            .reset_index(drop=True))
-    nxt = pay.groupby("customer_id").shift(-1)
+    nxt = pay.groupby("customer_id", sort=False).shift(-1)
     gap = (pd.to_datetime(nxt.payment_date) - pd.to_datetime(pay.payment_date)).dt.days
     link = (pay.payment_status == "failed") & nxt.payment_id.notna() & (gap <= 10) & retries(t, pay, nxt)
     chains, current = [], None

@@ -122,16 +122,16 @@ def dunning_recovery(t: Tables, grace_days: int = 7) -> DataFrame:
 
 
 def link_payment_retries(t: Tables, retry_days: int = 10) -> DataFrame:
-    """Link every failed charge to the customer's next charge when it follows within retry_days.
+    """Link every failed charge to the customer's next charge of equal amount within retry_days.
 
-    The next charge is the following row in (customer, date, arrival, id) order,
-    found by an equi-join on global position. It must have the same amount, and a
-    subscription must have been live on the failed charge's date (with several, the
+    Charges of other amounts may lie between the two, as for a customer with two subscriptions. The next
+    charge is the following row in (customer, amount, date, arrival, id) order, found by an equi-join on global
+    position. A subscription must have been live on the failed charge's date (with several, the
     earliest start counts): the house account has charges but no subscription, so no
     retries. Each link carries the subscription, the retry's outcome and its attempt number in the chain of consecutive retries.
     """
     pay = current_payments(t.payments).select(*_ORDER, "payment_status", "amount")
-    idx = with_row_index(pay, _ORDER, "g")
+    idx = with_row_index(pay, ["customer_id", "amount", *_ORDER[1:]], "g")
     nxt = idx.select(*[F.col(c).alias("r_" + c) for c in idx.columns])
     links = (idx.where(F.col("payment_status") == "failed")
              .join(nxt, F.col("r_g") == F.col("g") + 1, "inner")
