@@ -7,7 +7,7 @@ import pytest
 from sqlcheck import duck, same_rows
 from vigilant.functions.common import OBS_END
 from vigilant.operators import rules
-from vigilant.plans import analytics, audits, billing, jobs, journeys, models, reports, revenue_changes
+from vigilant.plans import analytics, audits, billing, forecasts, jobs, journeys, models, reports, revenue_changes
 from vigilant.sources.tables import load_tables
 
 AS_OF = OBS_END
@@ -70,6 +70,8 @@ CASES = {
                                      revenue_changes.REVENUE_RESTATEMENT_BY_MONTH_SQL),
     "mrr_movements_by_month": (revenue_changes.mrr_movements_by_month,
                                revenue_changes.MRR_MOVEMENTS_BY_MONTH_SQL.format(start="2024-01-01", end=OBS)),
+    "install_forecast_accuracy": (forecasts.install_forecast_accuracy,
+                                  forecasts.INSTALL_FORECAST_ACCURACY_SQL.format(sla=7)),
     "payment_reconciliation": (billing.payment_reconciliation,
                                billing.PAYMENT_RECONCILIATION_SQL.format(obs_end=OBS)),
     "revenue_leakage_by_month": (billing.revenue_leakage_by_month,

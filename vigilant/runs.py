@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilant.functions.common import OBS_END
 from vigilant.operators import rules
-from vigilant.plans import (analytics, audits, billing, jobs, journeys, models, repairs, reports, retention,
+from vigilant.plans import (analytics, audits, billing, forecasts, jobs, journeys, models, repairs, reports, retention,
                             revenue_changes, sketches, views)
 from vigilant.session import work_dir
 from vigilant.sources.tables import Tables, load_tables, read_table
@@ -223,6 +223,10 @@ def score_live_subscriptions(spark: SparkSession, root: str, as_of: dt.date = AS
     return retention.score_live_subscriptions(tables(spark, root), as_of)
 
 
+def install_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.install_forecast_accuracy(tables(spark, root))
+
+
 # Payment ledger
 
 def payment_reconciliation(spark: SparkSession, root: str,
