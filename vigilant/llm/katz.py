@@ -1,18 +1,26 @@
-"""A word-level Katz backoff model, trained and applied with Spark.
+"""A word-level Katz backoff model of any order, trained and applied with Spark.
 
-Counts of word pairs are discounted by Good-Turing; what this frees goes to words
-that were never seen after the same predecessor, in proportion to their own
-probability. The backoff weight of each predecessor is exactly what makes its
-probabilities add up to 1. Words that training never saw share the probability of one
-unknown word, which is the Good-Turing estimate for new words.
+Counts of n-grams are discounted by Good-Turing; what this frees goes to words that
+were never seen after the same context, in proportion to their probability after the
+context without its first word. The backoff weight of each context is exactly what makes
+its probabilities add up to 1. Words that training never saw share the probability of
+one unknown word, which is the Good-Turing estimate for new words.
 
-Words are told apart by 64-bit hashes. Counts, weights and probabilities are tables
-partitioned by their keys; nothing that grows with the corpus reaches a single machine.
+Texts are stored in chunks of numbered words. A chunk asks for each of its distinct
+n-grams once. The n-grams are dealt out to slices of bounded size, which add up what the
+chunks have and store the sums for them; a frequent word is one entry of each chunk. The
+weights of contexts are found in the same way, from short contexts to long ones. A chunk
+then evaluates its words recursively from the stored sums. Nothing that grows with the
+corpus reaches a single machine.
+
+Words and n-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,6 +35,15 @@ from vigilant.llm.storage import stored
 END = 0
 #: Counts above this one are taken as they are.
 RELIABLE = 5
+#: Tokens in a chunk, but for a single longer text, and n-grams in a slice on average.
+CHUNK, SLICE = 1 << 20, 1 << 20
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_TEXTS = ("chunk long, doc_ids array<long>, named array<boolean>, learned array<boolean>, starts array<int>, "
+          "words array<long>, tokens array<int>")
+_REQUEST = "part int, slice long, chunk long, keys array<long>, amounts array<double>"
+_SUMS = "part int, slice long, chunk long, sums array<double>, first array<boolean>, tally array<double>"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def word_keys(text: str | None) -> np.ndarray:
@@ -35,96 +52,216 @@ def word_keys(text: str | None) -> np.ndarray:
     return np.fromiter((*map(xxhash.xxh3_64_intdigest, words), END), np.uint64, len(words) + 1).view(np.int64)
 
 
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, previous, word, n): each text's pairs of neighbouring words and how often it has them."""
+def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
+    """Texts in chunks: their doc_ids, whether they are learned from, where they start, and their words by number."""
     def batches(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        row = TaskContext.get().partitionId() << 33
+        chunk, rows, size = TaskContext.get().partitionId() << 33, [], 0
+
+        def close() -> pd.DataFrame:
+            doc_ids, named, learned, keys = zip(*rows, strict=True)
+            tokens, words = pd.factorize(np.concatenate(keys))
+            starts = np.cumsum([0, *map(len, keys[:-1])])
+            return pd.DataFrame({"chunk": [chunk], "doc_ids": [list(doc_ids)], "named": [list(named)],
+                                 "learned": [list(learned)], "starts": [starts.astype("int32")],
+                                 "words": [words], "tokens": [tokens.astype("int32")]})
+
         for frame in frames:
-            keys = [word_keys(text) for text in frame["text"]]
-            sizes = np.array(list(map(len, keys)), dtype=int)
-            if not len(sizes):
-                continue
-            word = np.concatenate(keys)
-            previous = np.r_[END, word[:-1]]  # a text begins after the end of the one before
-            pairs = pd.DataFrame({"row": row + np.repeat(np.arange(len(keys)), sizes),
-                                  "previous": previous, "word": word})
-            pairs = pairs.groupby(["row", "previous", "word"], sort=False).size().reset_index(name="n")
-            pairs.insert(1, "doc_id", frame["doc_id"].astype("Int64").to_numpy(
-                dtype=object, na_value=None)[pairs["row"].to_numpy() - row])
-            row += len(keys)
-            yield pairs
-
-    return docs.select("doc_id", "text").mapInPandas(
-        batches, "row long, doc_id long, previous long, word long, n long")
-
-
-def good_turing(counts: DataFrame) -> dict[int, float]:
+            for doc_id, named, learned, text in frame.itertuples(index=False):
+                keys = word_keys(text)
+                if rows and size + len(keys) > CHUNK:
+                    yield close()
+                    chunk, rows, size = chunk + 1, [], 0
+                rows.append((doc_id, named, learned, keys))
+                size += len(keys)
+        if rows:
+            yield close()
+
+    doc_id = F.col("doc_id")
+    return docs.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNotNull().alias("named"),
+                       F.coalesce(learn, F.lit(False)).alias("learned"), "text").mapInPandas(batches, _TEXTS)
+
+
+def ngrams(words: np.ndarray, starts: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 to ``order``, keys of the n-gram that ends at each word and of its context."""
+    grams = [(words, np.zeros_like(words))]
+    for _ in range(1, order):
+        context = np.r_[END, grams[-1][0][:-1]]
+        context[starts] = END
+        key = context.view(np.uint64) * _MIX + words.view(np.uint64)
+        key = (key ^ (key >> np.uint64(32))) * _MIX
+        grams.append(((key ^ (key >> np.uint64(29))).view(np.int64), context))
+    return grams
+
+
+def _numbered(keys: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each entry among the distinct keys, these in the order of their slices, and the slices."""
+    number, distinct = pd.factorize(keys)
+    part = (distinct.view(np.uint64) >> np.uint64(8)) % np.uint64(slices)
+    order = np.argsort(part, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return place[number], distinct[order], part[order].astype(np.int64)
+
+
+def _request(chunk: int, part: int, keys: np.ndarray, amounts: list[np.ndarray], slices: int) -> pd.DataFrame:
+    """One row for each slice that has keys of the chunk, with the chunk's own sums by key."""
+    number, distinct, of = _numbered(keys, slices)
+    sums = np.array([np.bincount(number, a, len(distinct)) for a in amounts])
+    found, begin = np.unique(of, return_index=True)
+    return pd.DataFrame({"part": part, "slice": found, "chunk": chunk, "keys": np.split(distinct, begin[1:]),
+                         "amounts": [s.ravel() for s in np.split(sums, begin[1:], axis=1)]})
+
+
+def _add_up(group: pd.DataFrame) -> pd.DataFrame:
+    """Sums over all chunks for the keys of each, and which chunk is the first to have an amount of a key.
+
+    ``tally`` has the sum of amounts, the number of keys with one, and how many have 1, 2 and so on.
+    """
+    group = group.sort_values("chunk")
+    sizes = group["keys"].map(len).to_numpy()
+    number, _ = pd.factorize(np.concatenate(group["keys"].to_list()))
+    amounts = np.concatenate([a.reshape(-1, n) for a, n in zip(group["amounts"], sizes, strict=True)], axis=1)
+    sums = np.array([np.bincount(number, a) for a in amounts])
+    having = np.flatnonzero(amounts[0] > 0)
+    first = np.zeros(len(number), bool)
+    first[having[np.unique(number[having], return_index=True)[1]]] = True
+    low = sums[0][(sums[0] > 0) & (sums[0] <= RELIABLE + 1)].astype(int)
+    tally = [sums[0].sum(), (sums[0] > 0).sum(), *np.bincount(low, minlength=RELIABLE + 2)[1:]]
+    cuts = np.cumsum(sizes)[:-1]
+    return pd.DataFrame({
+        "part": group["part"], "slice": group["slice"], "chunk": group["chunk"],
+        "sums": [s.ravel() for s in np.split(sums[:, number], cuts, axis=1)], "first": np.split(first, cuts),
+        "tally": [np.array(tally, float)] + [None] * (len(group) - 1)})
+
+
+class Level(NamedTuple):
+    """What holds for all n-grams of one length."""
+
+    total: float
+    kinds: float
+    ratios: np.ndarray
+    seen: float
+
+    def discounted(self, c: np.ndarray) -> np.ndarray:
+        """Counts after their discount."""
+        return c * self.ratios[np.minimum(c, RELIABLE + 1).astype(int)]
+
+
+def good_turing(tally: list[float]) -> Level:
     """Discount ratios of the counts 1 to ``RELIABLE``; 1 where the corpus is too small for them.
 
     With n[r] different entries of count r, the ratio of r is (r* / r - s) / (1 - s),
     where r* = (r + 1) n[r + 1] / n[r] and s = (RELIABLE + 1) n[RELIABLE + 1] / n[1].
     """
-    n = dict(counts.where(F.col("c").between(1, RELIABLE + 1)).groupBy("c").count().collect())
-    shift = (RELIABLE + 1) * n.get(RELIABLE + 1, 0) / n[1] if n.get(1) else 1.0
-    ratios = {r: ((r + 1) * n.get(r + 1, 0) / (n[r] * r) - shift) / (1 - shift)
-              for r in range(1, RELIABLE + 1) if n.get(r) and shift < 1}
-    return {r: ratios[r] if 0 < ratios.get(r, 0) < 1 else (0.5 if r == 1 else 1.0) for r in range(1, RELIABLE + 1)}
+    total, kinds, *n = tally
+    n = [0.0, *n]
+    shift = (RELIABLE + 1) * n[RELIABLE + 1] / n[1] if n[1] else 1.0
+    ratios = np.ones(RELIABLE + 2)
+    for r in range(1, RELIABLE + 1):
+        ratio = ((r + 1) * n[r + 1] / (n[r] * r) - shift) / (1 - shift) if n[r] and shift < 1 else 0.0
+        ratios[r] = ratio if 0 < ratio < 1 else (0.5 if r == 1 else 1.0)
+    freed = sum(n[r] * r * (1 - ratios[r]) for r in range(1, RELIABLE + 1))
+    return Level(total, kinds, ratios, (total - freed) / total if total else 0.0)
 
 
-def discounted(c: Column, ratios: dict[int, float]) -> Column:
-    """A count after its discount."""
-    table = F.array(*(F.lit(ratios.get(r, 1.0)) for r in range(RELIABLE + 1)))
-    return c * F.when(c <= RELIABLE, F.get(table, c.cast("int"))).otherwise(F.lit(1.0))
+def word_probability(c: np.ndarray, level: Level) -> np.ndarray:
+    """Probabilities of single words with counts ``c``; with one unknown word they add up to 1."""
+    unknown = max(1 - level.seen, 1 / (level.total + level.kinds + 1))
+    return np.where(c > 0, level.discounted(c) / max(level.total, 1), unknown) / (level.seen + unknown)
 
 
-def pair_model(counts: DataFrame) -> tuple[DataFrame, int]:
-    """Log10 probabilities of the word pairs (previous, word) with their counts c, and the sum of counts.
+def backed_off(c: np.ndarray, context: np.ndarray, shorter: np.ndarray, level: Level) -> np.ndarray:
+    """Probabilities of words after a context, from those after the shorter one.
 
-    Pairs with c = 0 are asked for but weren't learned. Over all known words and one
-    unknown word, the probabilities after any word add up to 1.
+    ``context`` has the sums over the n-grams seen in each context: counts, discounted counts and ``shorter``.
     """
-    words = counts.groupBy("word").agg(F.sum("c").alias("c"))
-    total, kinds = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    ratios = good_turing(words)
-    single = discounted(F.col("c"), ratios) / max(total, 1)
-    known = words.where("c > 0").agg(F.sum(single)).first()[0] or 0.0
-    unknown = max(1 - known, 1 / (total + kinds + 1))
-    words = words.select("word", F.col("c").alias("word_count"),
-                         (F.when(F.col("c") > 0, single).otherwise(F.lit(unknown)) / (known + unknown)).alias("p_word"))
-
-    ratios = good_turing(counts)
-    known_pairs = counts.join(words, "word")
-    contexts = known_pairs.where("c > 0").groupBy("previous").agg(
-        F.sum("c").alias("context"), F.sum(discounted(F.col("c"), ratios)).alias("kept"),
-        F.sum("p_word").alias("seen"))
-    # After a word whose pairs all keep their counts, other words get a little all the same.
-    freed = F.greatest(1 - F.col("kept") / F.col("context"), 0.5 / (F.col("context") + 1))
-    contexts = contexts.select("previous", "context", "kept", freed.alias("freed"),
-                               (F.col("freed") / (1 - F.col("seen"))).alias("backoff"))
-    p = (F.when(F.col("c") > 0, discounted(F.col("c"), ratios) / F.col("kept") * (1 - F.col("freed")))
-         .otherwise(F.coalesce("backoff", F.lit(1.0)) * F.col("p_word")))
-    base = F.log10((F.col("word_count") + 1) / F.lit(float(total + kinds + 1)))
-    return known_pairs.join(contexts, "previous", "left").select(
-        "previous", "word", F.log10(p).alias("log_p"), base.alias("log_base"),
-        (F.col("word_count") > 0).alias("known")), total
-
-
-def score(docs: DataFrame, learn: Column) -> DataFrame:
+    count, kept, seen = context
+    known = count > 0
+    # In a context whose n-grams all keep their counts, other words get a little all the same.
+    freed = np.maximum(1 - kept / np.where(known, count, 1), 0.5 / (count + 1))
+    backoff = np.where(known, freed / np.maximum(1 - seen, 1e-12), 1.0)
+    return np.where(c > 0, level.discounted(c) / np.where(known, kept, 1) * (1 - freed), backoff * shorter)
+
+
+class _Chunk:
+    """A stored chunk with what the slices have told about it."""
+
+    def __init__(self, texts: pd.DataFrame, sums: pd.DataFrame, levels: list[Level], slices: int):
+        row = texts.iloc[0]
+        self.chunk, self.starts = int(row["chunk"]), row["starts"]
+        self.doc_ids = pd.Series(row["doc_ids"], dtype="Int64").where(row["named"])
+        self.grams = ngrams(row["words"][row["tokens"]], self.starts, len(levels))
+        self.levels, self.slices, self.told = levels, slices, dict(list(sums.sort_values("slice").groupby("part")))
+
+    def counts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the count of its n-gram, and whether it stands for this n-gram in the whole corpus."""
+        number, distinct, _ = _numbered(self.grams[n - 1][0], self.slices)
+        last = np.empty(len(distinct), int)
+        last[number] = np.arange(len(number))
+        stands = np.zeros(len(number), bool)
+        stands[last[np.concatenate(self.told[n]["first"].to_list())]] = True
+        return np.concatenate(self.told[n]["sums"].to_list())[number], stands
+
+    def contexts(self, n: int) -> np.ndarray:
+        """For each word, the sums of its context of n - 1 words."""
+        number, _, _ = _numbered(self.grams[n - 1][1], self.slices)
+        return np.concatenate([s.reshape(3, -1) for s in self.told[-n]["sums"]], axis=1)[:, number]
+
+    def probabilities(self, n: int) -> np.ndarray:
+        """Probability of each word after the n - 1 words before it."""
+        if n == 1:
+            return word_probability(self.counts(1)[0], self.levels[0])
+        return backed_off(self.counts(n)[0], self.contexts(n), self.probabilities(n - 1), self.levels[n - 1])
+
+    def context_request(self, n: int) -> pd.DataFrame:
+        """Ask for the sums of all contexts of n - 1 words; each n-gram of the corpus is added by one chunk."""
+        count, stands = self.counts(n)
+        amounts = [count, self.levels[n - 1].discounted(count), self.probabilities(n - 1)]
+        return _request(self.chunk, -n, self.grams[n - 1][1], [a * stands for a in amounts], self.slices)
+
+    def scores(self) -> pd.DataFrame:
+        count, words = self.counts(1)[0], self.levels[0]
+        base = np.log10((count + 1) / (words.total + words.kinds + 1))
+        per_text = [np.add.reduceat(x, self.starts) for x in (
+            np.ones(len(count), int), (count > 0).astype(int), base, np.log10(self.probabilities(len(self.levels))))]
+        return pd.DataFrame(dict(zip(("doc_id", "n_tokens", "n_known", "base_score", "score"),
+                                     (self.doc_ids, *per_text), strict=True)))
+
+
+def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     """Log10 probabilities of all texts under a model of those for which ``learn`` holds.
 
-    ``docs`` has doc_id and text; ``learn`` is an expression over doc_id. Returns doc_id, n_tokens (words
-    and one end), n_known, train_tokens, base_score (single words with one count
-    added to each) and score. A null text is empty. Repeated rows count and are
+    ``docs`` has doc_id and text; ``learn`` is an expression over doc_id. ``order`` is the length of the
+    longest n-grams. Returns doc_id, n_tokens (words and one end), n_known, train_tokens, base_score (single
+    words with one count added to each) and score. A null text is empty. Repeated rows count and are
     scored separately; a null doc_id is never learned from. An empty table gives no rows.
     """
-    pairs = stored(word_pairs(docs), "word-pairs")
-    learned = F.when(F.coalesce(learn, F.lit(False)), F.col("n")).otherwise(F.lit(0))
-    counts = stored(pairs.groupBy("previous", "word").agg(F.sum(learned).alias("c")), "pair-counts")
-
-    model, total = pair_model(counts)
-    return (pairs.join(model, ["previous", "word"]).groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("known"), F.col("n")).otherwise(F.lit(0))).alias("n_known"),
-        F.sum(F.col("n") * F.col("log_base")).alias("base_score"), F.sum(F.col("n") * F.col("log_p")).alias("score"))
-        .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                "base_score", "score"))
+    texts = stored(_chunks(docs, learn), "texts")
+    slices = -(-(texts.agg(F.sum(F.size("tokens"))).first()[0] or 0) // SLICE) or 1
+
+    def count_request(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                words = row.words[row.tokens]
+                learned = np.repeat(row.learned.astype(float), np.diff(np.r_[row.starts, len(words)]))
+                for n, (keys, _) in enumerate(ngrams(words, row.starts, order), 1):
+                    yield _request(row.chunk, n, keys, [learned], slices)
+
+    def add_up(requests: DataFrame, name: str) -> DataFrame:
+        return stored(requests.groupBy("part", "slice").applyInPandas(_add_up, _SUMS), name)
+
+    sums = [add_up(texts.mapInPandas(count_request, _REQUEST), "ngram-counts")]
+    tallies = {part: tally for part, *tally in sums[0].groupBy("part").agg(
+        *(F.sum(F.get("tally", F.lit(i))) for i in range(RELIABLE + 3))).collect()}
+    levels = [good_turing(tallies.get(n, [0.0] * (RELIABLE + 3))) for n in range(1, order + 1)]
+
+    def with_sums(use, schema: str) -> DataFrame:
+        told = reduce(DataFrame.unionByName, sums).drop("tally")
+        return texts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInPandas(
+            lambda chunk, told: use(_Chunk(chunk, told, levels, slices)), schema)
+
+    for n in range(2, order + 1):
+        sums.append(add_up(with_sums(lambda chunk, n=n: chunk.context_request(n), _REQUEST), "context-sums"))
+    return with_sums(_Chunk.scores, _SCORES).select(
+        "doc_id", "n_tokens", "n_known", F.lit(int(levels[0].total)).cast("long").alias("train_tokens"),
+        "base_score", "score")

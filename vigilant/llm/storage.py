@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilant.session import work_dir
 
+#: Spark's setting that deletes a query's shuffle files once it has ended.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared one and read it back."""
@@ -13,8 +16,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def stored_at(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to the new folder ``path`` and read it back."""
-    df.write.parquet(path)
+    """Write ``df`` to the new folder ``path`` and read it back.
+
+    Shuffle files of the write are deleted with its end, not whenever memory runs short.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_UP, None)
+    conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            conf.unset(CLEAN_UP)
+        else:
+            conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
