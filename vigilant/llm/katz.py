@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilant.llm.storage import stored
+from vigilant.llm.storage import settings, stored
 
 #: Key of a text's end, and of the place before its first word.
 END = 0
@@ -44,6 +44,9 @@ _TEXTS = ("chunk long, doc_ids array<long>, named array<boolean>, learned array<
 _REQUEST = "part int, slice long, chunk long, keys array<long>, amounts array<double>"
 _SUMS = "part int, slice long, chunk long, sums array<double>, first array<boolean>, tally array<double>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+#: Rows hold long arrays, so they are read and passed on a few at a time, not by the thousand.
+_LONG_ROWS = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
+              "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
 
 
 def word_keys(text: str | None) -> np.ndarray:
@@ -237,6 +240,14 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     scored separately; a null doc_id is never learned from. An empty table gives no rows.
     """
     texts = stored(_chunks(docs, learn), "texts")
+    with settings(docs.sparkSession, _LONG_ROWS):
+        scores, total = _score_chunks(texts, order)
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+                         "base_score", "score")
+
+
+def _score_chunks(texts: DataFrame, order: int) -> tuple[DataFrame, int]:
+    """Scores of the texts in all chunks, and the number of tokens learned from."""
     slices = -(-(texts.agg(F.sum(F.size("tokens"))).first()[0] or 0) // SLICE) or 1
 
     def count_request(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,6 +273,4 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
 
     for n in range(2, order + 1):
         sums.append(add_up(with_sums(lambda chunk, n=n: chunk.context_request(n), _REQUEST), "context-sums"))
-    return with_sums(_Chunk.scores, _SCORES).select(
-        "doc_id", "n_tokens", "n_known", F.lit(int(levels[0].total)).cast("long").alias("train_tokens"),
-        "base_score", "score")
+    return stored(with_sums(_Chunk.scores, _SCORES), "scores"), int(levels[0].total)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilant.session import work_dir
 
-#: Spark's setting that deletes a query's shuffle files once it has ended.
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared one and read it back."""
@@ -20,19 +20,27 @@ def stored_at(df: DataFrame, path: str) -> DataFrame:
 
     Shuffle files of the write are deleted with its end, not whenever memory runs short.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(CLEAN_UP, None)
-    conf.set(CLEAN_UP, "true")
-    try:
+    with settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         df.write.parquet(path)
-    finally:
-        if before is None:
-            conf.unset(CLEAN_UP)
-        else:
-            conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Run what follows with other settings of the session, which then returns to its own."""
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``stored_at`` made earlier in the same run."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
