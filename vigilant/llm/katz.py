@@ -44,9 +44,11 @@ _TEXTS = ("chunk long, doc_ids array<long>, named array<boolean>, learned array<
 _REQUEST = "part int, slice long, chunk long, keys array<long>, amounts array<double>"
 _SUMS = "part int, slice long, chunk long, sums array<double>, first array<boolean>, tally array<double>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-#: Rows hold long arrays, so they are read and passed on a few at a time, not by the thousand.
+#: Rows hold long arrays, so they are read and passed on a few at a time, not by the thousand. Word
+#: numbers take half the space with zstd.
 _LONG_ROWS = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
-              "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
+              "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+              "spark.sql.parquet.compression.codec": "zstd"}
 
 
 def word_keys(text: str | None) -> np.ndarray:
@@ -196,14 +198,19 @@ class _Chunk:
         self.grams = ngrams(row["words"][row["tokens"]], self.starts, len(levels))
         self.levels, self.slices, self.told = levels, slices, dict(list(sums.sort_values("slice").groupby("part")))
 
-    def counts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the count of its n-gram, and whether it stands for this n-gram in the whole corpus."""
+    def counts(self, n: int) -> np.ndarray:
+        """For each word, the count of its n-gram."""
+        number, _, _ = _numbered(self.grams[n - 1][0], self.slices)
+        return np.concatenate(self.told[n]["sums"].to_list())[number]
+
+    def stands(self, n: int) -> np.ndarray:
+        """Whether a word stands for its n-gram in the whole corpus; one of each n-gram learned does."""
         number, distinct, _ = _numbered(self.grams[n - 1][0], self.slices)
         last = np.empty(len(distinct), int)
         last[number] = np.arange(len(number))
         stands = np.zeros(len(number), bool)
         stands[last[np.concatenate(self.told[n]["first"].to_list())]] = True
-        return np.concatenate(self.told[n]["sums"].to_list())[number], stands
+        return stands
 
     def contexts(self, n: int) -> np.ndarray:
         """For each word, the sums of its context of n - 1 words."""
@@ -213,17 +220,17 @@ class _Chunk:
     def probabilities(self, n: int) -> np.ndarray:
         """Probability of each word after the n - 1 words before it."""
         if n == 1:
-            return word_probability(self.counts(1)[0], self.levels[0])
-        return backed_off(self.counts(n)[0], self.contexts(n), self.probabilities(n - 1), self.levels[n - 1])
+            return word_probability(self.counts(1), self.levels[0])
+        return backed_off(self.counts(n), self.contexts(n), self.probabilities(n - 1), self.levels[n - 1])
 
     def context_request(self, n: int) -> pd.DataFrame:
         """Ask for the sums of all contexts of n - 1 words; each n-gram of the corpus is added by one chunk."""
-        count, stands = self.counts(n)
+        count, stands = self.counts(n), self.stands(n)
         amounts = [count, self.levels[n - 1].discounted(count), self.probabilities(n - 1)]
         return _request(self.chunk, -n, self.grams[n - 1][1], [a * stands for a in amounts], self.slices)
 
     def scores(self) -> pd.DataFrame:
-        count, words = self.counts(1)[0], self.levels[0]
+        count, words = self.counts(1), self.levels[0]
         base = np.log10((count + 1) / (words.total + words.kinds + 1))
         per_text = [np.add.reduceat(x, self.starts) for x in (
             np.ones(len(count), int), (count > 0).astype(int), base, np.log10(self.probabilities(len(self.levels))))]
@@ -239,9 +246,8 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     words with one count added to each) and score. A null text is empty. Repeated rows count and are
     scored separately; a null doc_id is never learned from. An empty table gives no rows.
     """
-    texts = stored(_chunks(docs, learn), "texts")
     with settings(docs.sparkSession, _LONG_ROWS):
-        scores, total = _score_chunks(texts, order)
+        scores, total = _score_chunks(stored(_chunks(docs, learn), "texts"), order)
     return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                          "base_score", "score")
 
@@ -266,11 +272,11 @@ def _score_chunks(texts: DataFrame, order: int) -> tuple[DataFrame, int]:
         *(F.sum(F.get("tally", F.lit(i))) for i in range(RELIABLE + 3))).collect()}
     levels = [good_turing(tallies.get(n, [0.0] * (RELIABLE + 3))) for n in range(1, order + 1)]
 
-    def with_sums(use, schema: str) -> DataFrame:
-        told = reduce(DataFrame.unionByName, sums).drop("tally")
+    def with_sums(use, schema: str, *needless: str) -> DataFrame:
+        told = reduce(DataFrame.unionByName, sums).drop("tally", *needless)
         return texts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInPandas(
             lambda chunk, told: use(_Chunk(chunk, told, levels, slices)), schema)
 
     for n in range(2, order + 1):
         sums.append(add_up(with_sums(lambda chunk, n=n: chunk.context_request(n), _REQUEST), "context-sums"))
-    return stored(with_sums(_Chunk.scores, _SCORES), "scores"), int(levels[0].total)
+    return stored(with_sums(_Chunk.scores, _SCORES, "first"), "scores"), int(levels[0].total)
