@@ -7,7 +7,8 @@ import pytest
 from sqlcheck import duck, same_rows
 from vigilant.functions.common import OBS_END
 from vigilant.operators import rules
-from vigilant.plans import analytics, audits, billing, forecasts, jobs, journeys, models, reports, revenue_changes
+from vigilant.plans import (analytics, audits, billing, forecasts, hotspots, jobs, journeys, models, purge, receivables,
+                            reports, revenue_changes)
 from vigilant.sources.tables import load_tables
 
 AS_OF = OBS_END
@@ -72,6 +73,8 @@ CASES = {
                                revenue_changes.MRR_MOVEMENTS_BY_MONTH_SQL.format(start="2024-01-01", end=OBS)),
     "install_forecast_accuracy": (forecasts.install_forecast_accuracy,
                                   forecasts.INSTALL_FORECAST_ACCURACY_SQL.format(sla=7)),
+    "churn_hotspots": (hotspots.churn_hotspots, hotspots.CHURN_HOTSPOTS_SQL),
+    "receivables_aging": (receivables.receivables_aging, receivables.RECEIVABLES_AGING_SQL.format(as_of=OBS)),
     "payment_reconciliation": (billing.payment_reconciliation,
                                billing.PAYMENT_RECONCILIATION_SQL.format(obs_end=OBS)),
     "revenue_leakage_by_month": (billing.revenue_leakage_by_month,
@@ -123,3 +126,10 @@ def test_ingest_summary_matches_sql(spark, data_dir, scratch):
     ok, a, b = same_rows(jobs.ingest_raw_tables(spark, folder, scratch), duck(folder),
                          jobs.ingest_raw_tables_sql())
     assert ok, (a, b)
+
+
+def test_purge_summary_matches_sql(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    ok, a, b = same_rows(purge.purge_former_customers(load_tables(spark, folder), scratch), duck(folder),
+                         purge.PURGE_FORMER_CUSTOMERS_SQL.format(as_of=OBS, keep_days=365))
+    assert ok, (a, b)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilant.functions.common import OBS_END
 from vigilant.operators import rules
-from vigilant.plans import (analytics, audits, billing, forecasts, jobs, journeys, models, repairs, reports, retention,
-                            revenue_changes, sketches, views)
+from vigilant.plans import (analytics, audits, billing, capacity, forecasts, hotspots, jobs, journeys, models, purge,
+                            receivables, repairs, reports, retention, revenue_changes, sketches, views)
 from vigilant.session import work_dir
 from vigilant.sources.tables import Tables, load_tables, read_table
 
@@ -223,12 +223,32 @@ def score_live_subscriptions(spark: SparkSession, root: str, as_of: dt.date = AS
     return retention.score_live_subscriptions(tables(spark, root), as_of)
 
 
+def churn_hazard_model(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return retention.churn_hazard_model(tables(spark, root), as_of)
+
+
+def churn_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.churn_hotspots(tables(spark, root))
+
+
+def predicted_customer_value(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return receivables.predicted_customer_value(tables(spark, root), as_of)
+
+
+def install_capacity_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.install_capacity_by_region(tables(spark, root))
+
+
 def install_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.install_forecast_accuracy(tables(spark, root))
 
 
 # Payment ledger
 
+def receivables_aging(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return receivables.receivables_aging(tables(spark, root), as_of)
+
+
 def payment_reconciliation(spark: SparkSession, root: str,
                            obs_end: dt.date = OBS_END) -> DataFrame:
     return billing.payment_reconciliation(tables(spark, root), obs_end)
@@ -375,3 +395,7 @@ def repair_category_values(spark: SparkSession, root: str, target: str | None =
 
 def publish_clean_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return jobs.publish_clean_reports(tables(spark, root), target or work_dir(spark, "publish_clean_reports"))
+
+
+def purge_former_customers(spark: SparkSession, root: str, target: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    return purge.purge_former_customers(tables(spark, root), target or work_dir(spark, "purge_former_customers"), as_of)
