@@ -25,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +41,23 @@ CHUNK, SLICE = 1 << 20, 1 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TEXTS = ("chunk long, doc_ids array<long>, named array<boolean>, learned array<boolean>, starts array<int>, "
-          "words array<long>, tokens array<int>")
-_REQUEST = "part int, slice long, chunk long, keys array<long>, amounts array<double>"
-_SUMS = "part int, slice long, chunk long, sums array<double>, first array<boolean>, tally array<double>"
+          "words binary, tokens binary, size long")
+_REQUEST = "part int, slice long, chunk long, keys binary, amounts binary"
+_SUMS = "part int, slice long, chunk long, sums binary, first binary, tally array<double>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-#: Rows hold long arrays, so they are read and passed on a few at a time, not by the thousand. Word
-#: numbers take half the space with zstd.
+#: Rows hold long arrays, so they are read and passed on a few at a time, not by the thousand.
 _LONG_ROWS = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
-              "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
-              "spark.sql.parquet.compression.codec": "zstd"}
+              "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress an array; equal bytes of its entries come together, as most of them are small numbers."""
+    return zstandard.compress(np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+
+
+def unpack(data: bytes, kind: type = float) -> np.ndarray:
+    columns = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(kind).ravel()
 
 
 def word_keys(text: str | None) -> np.ndarray:
@@ -68,7 +77,7 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
             starts = np.cumsum([0, *map(len, keys[:-1])])
             return pd.DataFrame({"chunk": [chunk], "doc_ids": [list(doc_ids)], "named": [list(named)],
                                  "learned": [list(learned)], "starts": [starts.astype("int32")],
-                                 "words": [words], "tokens": [tokens.astype("int32")]})
+                                 "words": [pack(words)], "tokens": [pack(tokens.astype("int32"))], "size": [len(tokens)]})
 
         for frame in frames:
             for doc_id, named, learned, text in frame.itertuples(index=False):
@@ -113,8 +122,8 @@ def _request(chunk: int, part: int, keys: np.ndarray, amounts: list[np.ndarray],
     number, distinct, of = _numbered(keys, slices)
     sums = np.array([np.bincount(number, a, len(distinct)) for a in amounts])
     found, begin = np.unique(of, return_index=True)
-    return pd.DataFrame({"part": part, "slice": found, "chunk": chunk, "keys": np.split(distinct, begin[1:]),
-                         "amounts": [s.ravel() for s in np.split(sums, begin[1:], axis=1)]})
+    return pd.DataFrame({"part": part, "slice": found, "chunk": chunk, "keys": [*map(pack, np.split(distinct, begin[1:]))],
+                         "amounts": [pack(s) for s in np.split(sums, begin[1:], axis=1)]})
 
 
 def _add_up(group: pd.DataFrame) -> pd.DataFrame:
@@ -123,9 +132,10 @@ def _add_up(group: pd.DataFrame) -> pd.DataFrame:
     ``tally`` has the sum of amounts, the number of keys with one, and how many have 1, 2 and so on.
     """
     group = group.sort_values("chunk")
-    sizes = group["keys"].map(len).to_numpy()
-    number, _ = pd.factorize(np.concatenate(group["keys"].to_list()))
-    amounts = np.concatenate([a.reshape(-1, n) for a, n in zip(group["amounts"], sizes, strict=True)], axis=1)
+    keys = [unpack(k, np.int64) for k in group["keys"]]
+    sizes = [*map(len, keys)]
+    number, _ = pd.factorize(np.concatenate(keys))
+    amounts = np.concatenate([unpack(a).reshape(-1, n) for a, n in zip(group["amounts"], sizes, strict=True)], axis=1)
     sums = np.array([np.bincount(number, a) for a in amounts])
     having = np.flatnonzero(amounts[0] > 0)
     first = np.zeros(len(number), bool)
@@ -135,7 +145,7 @@ def _add_up(group: pd.DataFrame) -> pd.DataFrame:
     cuts = np.cumsum(sizes)[:-1]
     return pd.DataFrame({
         "part": group["part"], "slice": group["slice"], "chunk": group["chunk"],
-        "sums": [s.ravel() for s in np.split(sums[:, number], cuts, axis=1)], "first": np.split(first, cuts),
+        "sums": [pack(s) for s in np.split(sums[:, number], cuts, axis=1)], "first": [*map(pack, np.split(first, cuts))],
         "tally": [np.array(tally, float)] + [None] * (len(group) - 1)})
 
 
@@ -188,6 +198,11 @@ def backed_off(c: np.ndarray, context: np.ndarray, shorter: np.ndarray, level: L
     return np.where(c > 0, level.discounted(c) / np.where(known, kept, 1) * (1 - freed), backoff * shorter)
 
 
+def words_of(row) -> np.ndarray:
+    """Keys of all words in a stored chunk."""
+    return unpack(row["words"], np.int64)[unpack(row["tokens"], np.int32)]
+
+
 class _Chunk:
     """A stored chunk with what the slices have told about it."""
 
@@ -195,13 +210,13 @@ class _Chunk:
         row = texts.iloc[0]
         self.chunk, self.starts = int(row["chunk"]), row["starts"]
         self.doc_ids = pd.Series(row["doc_ids"], dtype="Int64").where(row["named"])
-        self.grams = ngrams(row["words"][row["tokens"]], self.starts, len(levels))
+        self.grams = ngrams(words_of(row), self.starts, len(levels))
         self.levels, self.slices, self.told = levels, slices, dict(list(sums.sort_values("slice").groupby("part")))
 
     def counts(self, n: int) -> np.ndarray:
         """For each word, the count of its n-gram."""
         number, _, _ = _numbered(self.grams[n - 1][0], self.slices)
-        return np.concatenate(self.told[n]["sums"].to_list())[number]
+        return np.concatenate([*map(unpack, self.told[n]["sums"])])[number]
 
     def stands(self, n: int) -> np.ndarray:
         """Whether a word stands for its n-gram in the whole corpus; one of each n-gram learned does."""
@@ -209,13 +224,13 @@ class _Chunk:
         last = np.empty(len(distinct), int)
         last[number] = np.arange(len(number))
         stands = np.zeros(len(number), bool)
-        stands[last[np.concatenate(self.told[n]["first"].to_list())]] = True
+        stands[last[np.concatenate([unpack(f, bool) for f in self.told[n]["first"]])]] = True
         return stands
 
     def contexts(self, n: int) -> np.ndarray:
         """For each word, the sums of its context of n - 1 words."""
         number, _, _ = _numbered(self.grams[n - 1][1], self.slices)
-        return np.concatenate([s.reshape(3, -1) for s in self.told[-n]["sums"]], axis=1)[:, number]
+        return np.concatenate([unpack(s).reshape(3, -1) for s in self.told[-n]["sums"]], axis=1)[:, number]
 
     def probabilities(self, n: int) -> np.ndarray:
         """Probability of each word after the n - 1 words before it."""
@@ -254,15 +269,15 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
 
 def _score_chunks(texts: DataFrame, order: int) -> tuple[DataFrame, int]:
     """Scores of the texts in all chunks, and the number of tokens learned from."""
-    slices = -(-(texts.agg(F.sum(F.size("tokens"))).first()[0] or 0) // SLICE) or 1
+    slices = -(-(texts.agg(F.sum("size")).first()[0] or 0) // SLICE) or 1
 
     def count_request(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row in frame.itertuples():
-                words = row.words[row.tokens]
-                learned = np.repeat(row.learned.astype(float), np.diff(np.r_[row.starts, len(words)]))
-                for n, (keys, _) in enumerate(ngrams(words, row.starts, order), 1):
-                    yield _request(row.chunk, n, keys, [learned], slices)
+            for _, row in frame.iterrows():
+                words = words_of(row)
+                learned = np.repeat(row["learned"].astype(float), np.diff(np.r_[row["starts"], len(words)]))
+                for n, (keys, _) in enumerate(ngrams(words, row["starts"], order), 1):
+                    yield _request(row["chunk"], n, keys, [learned], slices)
 
     def add_up(requests: DataFrame, name: str) -> DataFrame:
         return stored(requests.groupBy("part", "slice").applyInPandas(_add_up, _SUMS), name)
