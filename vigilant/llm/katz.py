@@ -287,11 +287,15 @@ def _score_chunks(texts: DataFrame, order: int) -> tuple[DataFrame, int]:
         *(F.sum(F.get("tally", F.lit(i))) for i in range(RELIABLE + 3))).collect()}
     levels = [good_turing(tallies.get(n, [0.0] * (RELIABLE + 3))) for n in range(1, order + 1)]
 
-    def with_sums(use, schema: str, *needless: str) -> DataFrame:
+    def with_sums(use, schema: str, *needless: str, chunks: Column | None = None) -> DataFrame:
+        chunks = F.lit(True) if chunks is None else chunks
         told = reduce(DataFrame.unionByName, sums).drop("tally", *needless)
-        return texts.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInPandas(
+        return texts.where(chunks).groupBy("chunk").cogroup(told.where(chunks).groupBy("chunk")).applyInPandas(
             lambda chunk, told: use(_Chunk(chunk, told, levels, slices)), schema)
 
     for n in range(2, order + 1):
         sums.append(add_up(with_sums(lambda chunk, n=n: chunk.context_request(n), _REQUEST), "context-sums"))
-    return stored(with_sums(_Chunk.scores, _SCORES, "first"), "scores"), int(levels[0].total)
+    # All texts and sums meet by chunk. One half follows the other, so that only half of them lie on disk twice.
+    scores = [stored(with_sums(_Chunk.scores, _SCORES, "first", chunks=F.pmod(F.xxhash64("chunk"), F.lit(2)) == half),
+                     "scores") for half in range(2)]
+    return reduce(DataFrame.unionByName, scores), int(levels[0].total)
