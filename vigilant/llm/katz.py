@@ -30,7 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilant.llm.storage import settings, stored
+from vigilant.llm.storage import discard, settings, stored, stored_at
+from vigilant.session import work_dir
 
 #: Key of a text's end, and of the place before its first word.
 END = 0
@@ -294,7 +295,11 @@ def _score_chunks(texts: DataFrame, order: int) -> tuple[DataFrame, int]:
             lambda chunk, told: use(_Chunk(chunk, told, levels, slices)), schema)
 
     for n in range(2, order + 1):
-        sums.append(add_up(with_sums(lambda chunk, n=n: chunk.context_request(n), _REQUEST), "context-sums"))
+        # What chunks ask for is stored and then added up in halves, so that few shuffled copies exist at a time.
+        path = work_dir(texts.sparkSession, "context-requests")
+        requests = stored_at(with_sums(lambda chunk, n=n: chunk.context_request(n), _REQUEST), path)
+        sums += [add_up(requests.where(F.col("slice") % 2 == half), "context-sums") for half in range(2)]
+        discard(texts.sparkSession, path)
     # All texts and sums meet by chunk. One half follows the other, so that only half of them lie on disk twice.
     scores = [stored(with_sums(_Chunk.scores, _SCORES, "first", chunks=F.pmod(F.xxhash64("chunk"), F.lit(2)) == half),
                      "scores") for half in range(2)]
