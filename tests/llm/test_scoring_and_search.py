@@ -1,8 +1,10 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,16 @@ def test_search_is_exact(spark, monkeypatch, n):
                                   "vec_id long, embedding array<double>, rank int").repartition(5)
     assert {tuple(r) for r in vector_search.top_k(table, k=5, every=50).collect()} == brute_force(vectors, 5, 50)
     assert vector_search.top_k(table.limit(0)).count() == 0
+
+
+def test_search_memory_does_not_grow_with_the_queries():
+    rng = np.random.default_rng(5)
+    q = rng.integers(-256, 256, (3000, 8)).astype(float)
+    batch = pd.DataFrame({"vec_id": np.arange(5000), "q": list(rng.integers(-256, 256, (5000, 8)))})
+    for cutoffs in (None, np.full(len(q), -np.inf)):
+        tracemalloc.start()
+        found = vector_search.search_batch(np.arange(len(q)), q, batch, 5, cutoffs)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(found) == 5 * len(q)
+        assert peak < 120e6  # a single matrix over all pairs has 120 MB

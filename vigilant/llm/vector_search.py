@@ -18,8 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigilant.llm.storage import stored
+
 #: Queries whose vectors and cutoffs are broadcast at once.
 QUERIES_AT_ONCE = 8192
+#: Pairs of a query and a vector that a task scores at once: 8 MB for each matrix over them.
+PAIRS_AT_ONCE = 1 << 20
 SLICES = 2
 HITS = "query_id long, vec_id long, score long"
 
@@ -44,16 +48,28 @@ def _matrix(rows: Iterable, width: int) -> np.ndarray:
 
 
 class Block:
-    """Partial scores of a block of vectors for all queries. Sums below 2**53 are exact."""
+    """Partial scores of some vectors for some queries. Sums below 2**53 are exact."""
 
-    def __init__(self, queries: pd.DataFrame, batch: pd.DataFrame):
-        width = max(map(len, queries["q"]))
-        self.ids, self.query_ids = batch["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-        x, q = _matrix(batch["q"], width), _matrix(queries["q"], width)
-        cuts = np.linspace(0, width, SLICES + 1).astype(int)
+    def __init__(self, query_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray):
+        self.ids, self.query_ids = ids, query_ids
+        cuts = np.linspace(0, q.shape[1], SLICES + 1).astype(int)
         self.partial = [q[:, a:b] @ x[:, a:b].T for a, b in zip(cuts, cuts[1:], strict=False)]
         self.own = self.query_ids[:, None] == self.ids[None, :]
 
+    def leaders(self, k: int) -> pd.DataFrame:
+        """For each query, the k best totals among the vectors that lead in some slice."""
+        able = np.zeros(self.own.shape, bool)
+        for part in self.partial:
+            part = np.where(self.own, -np.inf, part)
+            top = np.argpartition(-part, min(k, part.shape[1] - 1), axis=1)[:, :k]
+            np.put_along_axis(able, top, True, axis=1)
+        return self.best(able, k)
+
+    def sufficient(self, cutoffs: np.ndarray, k: int) -> pd.DataFrame:
+        """For each query, the k best totals among those that reach its cutoff."""
+        able = reduce(np.logical_or, (part >= cutoffs[:, None] / SLICES for part in self.partial))
+        return self.best(able & (sum(self.partial) >= cutoffs[:, None]), k)
+
     def best(self, able: np.ndarray, k: int) -> pd.DataFrame:
         """For each query, the k best totals among the vectors marked in ``able``."""
         query, vector = np.nonzero(able & ~self.own)
@@ -66,19 +82,29 @@ class Block:
                              "score": score[top].astype("int64")})
 
 
+def search_batch(query_ids: np.ndarray, q: np.ndarray, batch: pd.DataFrame, k: int,
+                 cutoffs: np.ndarray | None = None) -> pd.DataFrame:
+    """The leaders of a batch of vectors for all queries or, given their cutoffs, the vectors that reach them.
+
+    Queries are taken a few at a time, so memory does not grow with their number.
+    """
+    ids, x = batch["vec_id"].to_numpy(), _matrix(batch["q"], q.shape[1])
+    step = max(1, PAIRS_AT_ONCE // max(1, len(batch)))
+    found = []
+    for some in (slice(i, i + step) for i in range(0, len(query_ids), step)):
+        block = Block(query_ids[some], q[some], ids, x)
+        found.append(block.leaders(k) if cutoffs is None else block.sufficient(cutoffs[some], k))
+    return pd.concat(found)
+
+
 def _search_block(vectors: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
     spark = vectors.sparkSession
-    shared = spark.sparkContext.broadcast(queries)
+    shared = spark.sparkContext.broadcast(
+        (queries["vec_id"].to_numpy(), _matrix(queries["q"], max(map(len, queries["q"])))))
 
     def leaders(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            block = Block(shared.value, batch)
-            able = np.zeros(block.own.shape, bool)
-            for part in block.partial:
-                part = np.where(block.own, -np.inf, part)
-                top = np.argpartition(-part, min(k, part.shape[1] - 1), axis=1)[:, :k]
-                np.put_along_axis(able, top, True, axis=1)
-            yield block.best(able, k)
+            yield search_batch(*shared.value, batch, k)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     cutoffs = (vectors.mapInPandas(leaders, HITS).withColumn("rank", F.row_number().over(best))
@@ -89,13 +115,7 @@ def _search_block(vectors: DataFrame, queries: pd.DataFrame, k: int) -> DataFram
 
     def sufficient(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            block = Block(shared.value, batch)
-            share = safe.value[:, None] / SLICES
-            able = reduce(np.logical_or, (part >= share for part in block.partial))
-            found = block.best(able, k)
-            cutoff = pd.Series(safe.value, index=block.query_ids)
-            yield found[found["score"].to_numpy() >= cutoff[~cutoff.index.duplicated()]
-                        .reindex(found["query_id"]).to_numpy()]
+            yield search_batch(*shared.value, batch, k, safe.value)
 
     return vectors.mapInPandas(sufficient, HITS)
 
@@ -109,7 +129,7 @@ def top_k(vectors: DataFrame, k: int = 5, every: int = 50) -> DataFrame:
     zeros. With fewer than k candidates, all are returned. Repeated rows are found
     (and asked for) once. An empty table gives no rows.
     """
-    ready = quantise(vectors).distinct()
+    ready = stored(quantise(vectors).distinct(), "vectors")
     asked = ready.where(F.col("vec_id") % every == 0)
     blocks = -(-asked.count() // QUERIES_AT_ONCE)
     parts = []
