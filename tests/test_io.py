@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from vigilant.plans import jobs
+from vigilant.sources import tables
 from vigilant.sources.tables import (SchemaMismatch, Tables, check_schema, from_rows,
                                      read_csv_table, write_table)
 
@@ -154,3 +155,12 @@ def test_load_tables_from_csv_folders(spark, data_dir, scratch):
     assert sorted(reports.table_row_counts(from_csv).collect()) == sorted(
         reports.table_row_counts(stored).collect())
     assert _same(reports.churn_driver_matrix(from_csv), reports.churn_driver_matrix(stored))
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "CSV_FILE_ROWS", 10, raising=False)
+    df = from_rows(spark, "customers", [(i, *TRICKY[i % 3][1:]) for i in range(25)]).coalesce(1)
+    path = os.path.join(scratch, "customers")
+    write_table(df, path, "csv")
+    assert len(glob.glob(os.path.join(path, "*.csv"))) == 3
+    assert _same(read_csv_table(spark, path, "customers"), df)

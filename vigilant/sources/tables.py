@@ -154,6 +154,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Most rows in one CSV file. Text may hold line breaks, so a file cannot be split and one task reads all of it.
+CSV_FILE_ROWS = 1_000_000
+
 
 # Stands for a quoted empty field while parsing, so it is not confused with NULL.
 _EMPTY_MARK = "\u0000"
@@ -182,7 +185,7 @@ def write_table(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+        writer.options(**CSV_OPTIONS).option("quoteAll", "false").option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
 
