@@ -249,3 +249,14 @@ def test_tickets_are_flagged_whichever_side_comes_first(spark, scratch):
     for name in ("2", ".2.crc"):
         os.remove(os.path.join(out, "_checkpoint", "commits", name))
     assert sorted((r.ticket_id, r.payment_id) for r in run().collect()) == [(1, 1), (3, 2), (4, 2), (4, 3)]
+
+
+def test_merging_payments_leaves_stored_ones_alone(spark, scratch):
+    row = lambda i, at: (i, 1, JAN, D("1.00"), "paid", ts(at))
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")}
+    upserts.merge_payments(from_rows(spark, "payments", [row(i, "2024-01-10 08:00") for i in range(50)]), scratch, 0)
+    before = files()
+    upserts.merge_payments(from_rows(spark, "payments", [row(i, "2024-01-11 08:00") for i in (3, 50)]), scratch, 1)
+    assert before < files()
+    assert sum(spark.read.parquet(f).count() for f in files() - before) == 3  # two new versions and a replaced one
+    assert upserts.read_current_payments(spark, scratch).count() == 51

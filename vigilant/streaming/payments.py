@@ -9,7 +9,7 @@ adding to it: a restart neither loses nor double counts.
 
 Later versions of a payment
 ---------------------------
-Every batch is merged into a table of current payments (see ``upserts``). The merge
+Every batch is merged into the current payments (see ``upserts``). The merge
 returns each new current version with sign +1 and each one that it replaces with sign
 -1; exact re-deliveries change nothing. Every measure is then a sum of signed deltas,
 keyed by month, day or customer. Measures that are not sums (distinct customers, latest
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from vigilant.functions.common import MONEY_SUM, year_month
 from vigilant.sources.tables import SCHEMAS
-from vigilant.streaming.upserts import (add_up, bucket_of, buckets_in, merge, merge_payments, read_kept,
-                                        read_or_empty, upsert)
+from vigilant.streaming.upserts import (add_up, bucket_of, buckets_in, merge, merge_payments, read_current_payments,
+                                        read_kept, read_or_empty, upsert)
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -115,7 +115,7 @@ def _invalid():
 def stream_payments_ingest(stream: DataFrame, out_root: str) -> DataFrame:
     """Quarantine invalid records and keep the latest valid version; returns the current table.
 
-    Valid rows of each batch are merged into ``current``, invalid ones go to
+    Valid rows of each batch are merged into the current payments, invalid ones go to
     ``quarantine/batch_id=N``. Late records of any age count.
     """
     quarantine = os.path.join(out_root, "quarantine")
@@ -128,10 +128,6 @@ def stream_payments_ingest(stream: DataFrame, out_root: str) -> DataFrame:
     return read_current_payments(stream.sparkSession, out_root)
 
 
-def read_current_payments(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_kept(spark, os.path.join(out_root, "current"), SCHEMAS["payments"]).drop("bucket")
-
-
 # Monthly and daily KPIs with corrections applied
 
 _KPI_DELTA = "key string, revenue_paid decimal(22,2), payments_total long, payments_paid long"
@@ -348,7 +344,7 @@ def stream_monthly_kpis_watermarked(stream: DataFrame, out_root: str,
 def payments_upsert(stream: DataFrame, target_root: str) -> DataFrame:
     """Merge arriving batches of payment records into the current payments table.
 
-    After every batch, ``current`` holds the latest version per payment_id of all records so
+    After every batch, the table has the latest version per payment_id of all records so
     far. The result depends neither on how rows are split into batches nor on their order.
     """
     run_to_completion(stream, os.path.join(target_root, "_checkpoint"),
