@@ -260,3 +260,19 @@ def test_merging_payments_leaves_stored_ones_alone(spark, scratch):
     assert before < files()
     assert sum(spark.read.parquet(f).count() for f in files() - before) == 3  # two new versions and a replaced one
     assert upserts.read_current_payments(spark, scratch).count() == 51
+
+
+def test_latest_payment_date_goes_back_with_corrections(spark, scratch):
+    day = lambda n: dt.date(2024, 1, n)
+    row = lambda i, customer, n, hour: (i, customer, day(n), D("5.00"), "paid", dt.datetime(2024, 2, 1, hour))
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    steps = [([row(1, 7, 30, 1), row(2, 7, 10, 1)], {(7, 2, day(30))}),
+             ([row(1, 7, 5, 2)], {(7, 2, day(10))}),                    # to an earlier date
+             ([row(3, 7, 20, 3)], {(7, 3, day(20))}),
+             ([row(3, 8, 20, 4), row(2, 8, 10, 4)], {(7, 1, day(5)), (8, 2, day(20))}),  # to another customer
+             ([row(1, 8, 5, 5)], {(8, 3, day(20))}),
+             ([row(4, 7, 2, 6)], {(7, 1, day(2)), (8, 3, day(20))})]
+    for i, (rows, expected) in enumerate(steps):
+        _add_batch(spark, src, i, rows)
+        got = S.stream_customer_ltv(S.read_stream(spark, src, "payments", 1), out)
+        assert {(r.customer_id, r.payments, r.last_payment_date) for r in got.collect()} == expected

@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from vigilant.functions.common import MONEY_SUM, year_month
 from vigilant.sources.tables import SCHEMAS
-from vigilant.streaming.upserts import (add_up, bucket_of, buckets_in, merge, merge_payments, read_current_payments,
-                                        read_kept, read_or_empty, upsert)
+from vigilant.streaming.upserts import (add_up, bucket_of, buckets_in, merge, merge_payments, payment_changes,
+                                        read_current_payments, read_kept, read_or_empty, upsert)
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -190,30 +190,44 @@ _LTV = "customer_id long, paid_amount decimal(22,2), payments long, last_payment
 def stream_customer_ltv(stream: DataFrame, out_root: str) -> DataFrame:
     """Per customer: paid total, current payments and latest payment date.
 
-    Each batch is added to ``days``, which has a row per customer and payment date, so that the latest date
-    among a customer's current payments stays exact when a version is replaced. The touched customers' rows are
-    then summed up again in ``customers``.
+    Each batch's changes per customer are stored in ``totals`` and added to the rows in ``customers``. A latest
+    date only goes back when a payment moves to another date or customer; it is then looked up among all changes.
     """
-    days, table = os.path.join(out_root, "days"), os.path.join(out_root, "customers")
-    bucket = bucket_of(F.col("customer_id"))
+    totals, table = os.path.join(out_root, "totals"), os.path.join(out_root, "customers")
+    date = F.col("payment_date")
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
         changes = merge_payments(df, out_root, batch_id)
-        per_day = (changes.groupBy("customer_id", "payment_date")
-                   .agg(F.sum("sign").cast("long").alias("payments"),
-                        F.sum(_signed(F.col("amount"), _paid())).cast(MONEY_SUM).alias("paid_amount")))
-        touched = changes.select(F.col("customer_id").alias("_touched")).distinct()
-        upsert(add_up(per_day, days, ["customer_id", "payment_date"], bucket, batch_id)
-               .join(touched, F.col("customer_id").eqNullSafe(F.col("_touched")), "left_semi").groupBy("customer_id")
-               .agg(F.coalesce(F.sum("paid_amount"), F.lit(0)).cast(MONEY_SUM).alias("paid_amount"),
-                    F.sum("payments").cast("long").alias("payments"),
-                    F.max(F.when(F.col("payments") > 0, F.col("payment_date"))).alias("last_payment_date")),
-               table, "customer_id", bucket, batch_id)
+        write_batch(changes.groupBy("customer_id")
+                    .agg(F.coalesce(F.sum(_signed(F.col("amount"), _paid())), F.lit(0)).cast(MONEY_SUM).alias("paid_amount"),
+                         F.sum("sign").cast("long").alias("payments"),
+                         F.max(F.when(F.col("sign") == 1, date)).alias("last_payment_date"),
+                         F.max(F.when(F.col("sign") == -1, date)).alias("replaced_date")), totals, batch_id)
+        rows = read_batches(stream.sparkSession, totals, f"{_LTV}, replaced_date date", only=batch_id)
+        back = F.col("replaced_date") > F.coalesce("last_payment_date", F.lit("0001-01-01").cast("date"))
+        moved, rows = rows.where(back).select("customer_id"), rows.withColumn("looked_up", F.coalesce(back, F.lit(False)))
+        if not moved.isEmpty():
+            found = _latest_dates(payment_changes(stream.sparkSession, out_root).where(F.col("batch_id") <= batch_id), moved)
+            rows = (rows.join(found, F.col("customer_id").eqNullSafe(F.col("_customer")), "left")
+                    .withColumn("last_payment_date", F.when(F.col("looked_up"), F.col("_latest"))
+                                .otherwise(F.col("last_payment_date"))))
+        add_up(rows.select("customer_id", "paid_amount", "payments", "last_payment_date", "looked_up"), table,
+               ["customer_id"], bucket_of(F.col("customer_id")), batch_id,
+               {"last_payment_date": F.max(F.struct("looked_up", "last_payment_date"))["last_payment_date"],
+                "looked_up": F.lit(False)})
 
     run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
     return read_kept(stream.sparkSession, table, _LTV).drop("bucket").where(F.col("payments") > 0)
 
 
+def _latest_dates(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """The latest date among the current payments of some customers, as ``_customer`` and ``_latest``."""
+    wanted = customers.select(F.col("customer_id").alias("_customer"))
+    return (changes.join(wanted, F.col("customer_id").eqNullSafe(F.col("_customer")), "left_semi")
+            .groupBy(F.col("customer_id").alias("_customer"), "payment_date").agg(F.sum("sign").alias("n"))
+            .where(F.col("n") > 0).groupBy("_customer").agg(F.max("payment_date").alias("_latest")))
+
+
 _PAYING_DELTA = "year_month string, customer_id long, paid long"
 
 
