@@ -262,6 +262,15 @@ def test_merging_payments_leaves_stored_ones_alone(spark, scratch):
     assert upserts.read_current_payments(spark, scratch).count() == 51
 
 
+def test_merging_payments_takes_only_what_is_read_of_replaced_ones(spark, scratch):
+    merge = lambda batch_id, *row: upserts.merge_payments(
+        from_rows(spark, "payments", [row]), scratch, batch_id, replaced=["amount"]).collect()
+    merge(0, 1, 10, JAN, D("30.00"), "paid", ts("2024-01-10 08:00"))
+    new, old = sorted(merge(1, 1, 10, FEB, D("20.00"), "failed", ts("2024-01-11 08:00")), key=lambda r: -r.sign)
+    assert tuple(new)[:-1] == (1, 10, FEB, D("20.00"), "failed", ts("2024-01-11 08:00"))
+    assert tuple(old)[:-1] == (1, None, None, D("30.00"), None, ts("2024-01-10 08:00"))
+
+
 def test_latest_payment_date_goes_back_with_corrections(spark, scratch):
     day = lambda n: dt.date(2024, 1, n)
     row = lambda i, customer, n, hour: (i, customer, day(n), D("5.00"), "paid", dt.datetime(2024, 2, 1, hour))

@@ -236,7 +236,7 @@ def stream_paying_customers_by_month(stream: DataFrame, out_root: str) -> DataFr
     deltas = os.path.join(out_root, "deltas")
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
-        changes = merge_payments(df, out_root, batch_id)
+        changes = merge_payments(df, out_root, batch_id, ["customer_id", "payment_date", "payment_status"])
         write_batch(changes.where(_paid())
                     .groupBy(year_month(F.col("payment_date")).alias("year_month"), "customer_id")
                     .agg(F.sum("sign").cast("long").alias("paid")),
