@@ -122,7 +122,7 @@ def stream_payments_ingest(stream: DataFrame, out_root: str) -> DataFrame:
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
         write_batch(df.where(_invalid()), quarantine, batch_id)
-        merge_payments(df.where(~_invalid()), out_root, batch_id)
+        merge_payments(df.where(~_invalid()), out_root, batch_id, replaced=[])
 
     run_to_completion(stream, os.path.join(out_root, "_checkpoint"), batch_fn)
     return read_current_payments(stream.sparkSession, out_root)
@@ -362,7 +362,7 @@ def payments_upsert(stream: DataFrame, target_root: str) -> DataFrame:
     far. The result depends neither on how rows are split into batches nor on their order.
     """
     run_to_completion(stream, os.path.join(target_root, "_checkpoint"),
-                      lambda df, batch_id: merge_payments(df, target_root, batch_id))
+                      lambda df, batch_id: merge_payments(df, target_root, batch_id, replaced=[]))
     return read_current_payments(stream.sparkSession, target_root)
 
 
