@@ -130,6 +130,9 @@ def stream_payments_ingest(stream: DataFrame, out_root: str) -> DataFrame:
 
 # Monthly and daily KPIs with corrections applied
 
+#: What revenue and charge counts need of a payment.
+_MEASURED = ["payment_date", "amount", "payment_status"]
+
 _KPI_DELTA = "key string, revenue_paid decimal(22,2), payments_total long, payments_paid long"
 
 
@@ -137,7 +140,7 @@ def _kpi_job(stream: DataFrame, out_root: str, key, apply: Callable[[DataFrame,
     """Call ``apply`` with each batch's changes per ``key``."""
 
     def batch_fn(df: DataFrame, batch_id: int) -> None:
-        changes = merge_payments(df, out_root, batch_id)
+        changes = merge_payments(df, out_root, batch_id, _MEASURED)
         agg = (changes.groupBy(key.alias("key"))
                .agg(F.sum(_signed(F.col("amount"), _paid())).cast(MONEY_SUM).alias("revenue_paid"),
                     F.sum("sign").cast("long").alias("payments_total"),
