@@ -271,6 +271,18 @@ def test_merging_payments_takes_only_what_is_read_of_replaced_ones(spark, scratc
     assert tuple(old)[:-1] == (1, None, None, D("30.00"), None, ts("2024-01-10 08:00"))
 
 
+def test_corrections_move_revenue_and_paying_customers(spark, scratch):
+    src, at = os.path.join(scratch, "src"), lambda hour: dt.datetime(2024, 3, 1, hour)
+    _add_batch(spark, src, 0, [(1, 10, JAN, D("30.00"), "paid", at(1)), (2, 10, JAN, D("5.00"), "failed", at(1)),
+                               (3, 11, JAN, D("7.00"), "paid", at(1)), (4, 12, JAN, D("9.00"), "paid", at(1))])
+    _add_batch(spark, src, 1, [(1, 10, FEB, D("20.00"), "paid", at(2)), (3, 12, JAN, D("7.00"), "paid", at(2)),
+                               (2, 10, JAN, D("5.00"), "paid", at(2)), (4, 12, JAN, D("9.00"), "failed", at(2))])
+    run = lambda job: job(S.read_stream(spark, src, "payments", 1), os.path.join(scratch, job.__name__))
+    assert {tuple(r) for r in run(S.stream_daily_revenue).collect()} == {(JAN, 3, D("12.00"), 1), (FEB, 1, D("20.00"), 0)}
+    assert {tuple(r) for r in run(S.stream_paying_customers_by_month).collect()} == {("2024-01", 2), ("2024-02", 1)}
+    assert {tuple(r) for r in run(S.stream_monthly_kpis).collect()} == {("2024-01", D("12.00"), 3, 2), ("2024-02", D("20.00"), 1, 1)}
+
+
 def test_latest_payment_date_goes_back_with_corrections(spark, scratch):
     day = lambda n: dt.date(2024, 1, n)
     row = lambda i, customer, n, hour: (i, customer, day(n), D("5.00"), "paid", dt.datetime(2024, 2, 1, hour))
